@@ -129,7 +129,7 @@ MODEL = SemanticModel(
                 Dimension("kind", "kind", True, ("種別", "区分")),
                 Dimension("sex", "sex", True, ("性別",), "総数", ("男", "女")),
             ),
-            (Fact("people", "persons", synonyms=("自然動態", "出生死亡数", "転入転出数", "婚姻離婚件数")),),
+            (Fact("people", "persons", synonyms=("自然動態", "出生死亡数", "転入転出数", "件数", "婚姻離婚件数")),),
         ),
         "tram": LogicalTable(
             "tram", "tram_monthly",
@@ -175,7 +175,7 @@ MODEL = SemanticModel(
                 Dimension("precinct", "precinct", True, ("管轄", "警察署", "管轄警察署")),
                 Dimension("statistic", "accident_stat", True, ("統計区分", "件数死者傷者区分")),
             ),
-            (Fact("value", "stat_value", synonyms=("交通事故件数", "事故件数", "死傷者数")),),
+            (Fact("value", "stat_value", synonyms=("交通事故件数", "事故件数", "死傷者数", "件数")),),
         ),
         "museum": LogicalTable(
             "museum", "museum_monthly",
