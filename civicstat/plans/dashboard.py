@@ -316,3 +316,63 @@ top AS (
   WHERE r <= 5)
 SELECT y.muni_code, y.fiscal_year, y.kind, CAST(y.tonnes AS DOUBLE) AS tonnes
 FROM y JOIN top USING (muni_code, kind)"""
+
+
+# ---------------------------------------------------------------------------
+# Series whose tables take DataFrames in the published shape:
+#   jobs:  muni_code, fiscal_year, year_month, kind (有効求人倍率 / 就職率 / 充足率), ratio
+#   water: muni_code, fiscal_year, purpose, connections, volume_m3
+#   art:   muni_code, fiscal_year, year_month, visitors
+# All columns are text, as loaded.
+
+JOB_RATIO, PLACEMENT_RATE, FILL_RATE = "有効求人倍率", "就職率", "充足率"
+
+
+def job_ratio_monthly(jobs: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Job-openings ratio per municipality and month within a fiscal-year range."""
+    df = year_range(jobs, "fiscal_year", start, end).filter(member_is("kind", JOB_RATIO))
+    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
+        F.max(parse_decimal("ratio")).cast("double").alias("ratio")
+    )
+
+
+def job_ratio_recent(jobs: DataFrame, n: int = 24) -> DataFrame:
+    """The latest ``n`` monthly job-openings ratios of each municipality."""
+    monthly = job_ratio_monthly(jobs, "0000", "9999")
+    w = Window.partitionBy("muni_code").orderBy(F.col("month").desc(), F.col("fiscal_year").desc())
+    return (
+        monthly.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("muni_code", "rank", "fiscal_year", "month", "ratio")
+    )
+
+
+def placement_fill_rates(jobs: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Placement and fill rates side by side per municipality and month."""
+    df = year_range(jobs, "fiscal_year", start, end).filter(member_is("kind", PLACEMENT_RATE, FILL_RATE))
+    value = parse_decimal("ratio")
+    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
+        F.max(F.when(member_is("kind", PLACEMENT_RATE), value)).cast("double").alias("placement_rate"),
+        F.max(F.when(member_is("kind", FILL_RATE), value)).cast("double").alias("fill_rate"),
+    )
+
+
+def water_by_purpose(water: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Water volume per municipality, fiscal year and purpose."""
+    df = year_range(water, "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year", strip_ws("purpose").alias("purpose")).agg(
+        F.sum(parse_long("volume_m3")).alias("volume_m3"),
+        F.sum(parse_long("connections")).alias("connections"),
+    )
+
+
+def water_by_year(water: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Total water volume per municipality and fiscal year, all purposes."""
+    df = year_range(water, "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("volume_m3")).alias("volume_m3"))
+
+
+def art_by_year(art: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Art museum visitors per municipality and fiscal year."""
+    df = year_range(art, "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("visitors")).alias("visitors"))
