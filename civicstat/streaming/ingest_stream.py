@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.text import strip_ws
-from civicstat.plans.ingest import catalog_of, parsed_fetches, write_table
+from civicstat.plans.ingest import catalog_of, parsed_fetches, run_parallel, write_table
 from civicstat.session import work_dir
 from civicstat.sources import portal
 from civicstat.sources.tables import load
@@ -94,13 +94,16 @@ def _rewrite_tables(spark: SparkSession, warehouse: str, progress: str, parsed:
     winners = status.groupBy("table_name").agg(
         F.max_by(F.struct("fetch_id", "batch"), F.col("position")).alias("w")
     ).select("table_name", F.col("w.fetch_id").alias("fetch_id"), F.col("w.batch").alias("batch")).collect()
-    for w in winners:
+
+    def rewrite(w) -> None:
         stored = spark.read.parquet(os.path.join(progress, "parsed", f"batch={w.batch}"))
         found = stored.filter(F.col("fetch_id") == w.fetch_id).select(
             F.transform("header", lambda c: strip_ws(c)).alias("h")).first()
         if found is not None:
             write_table(stored, w.fetch_id, list(found.h), os.path.join(warehouse, "tables", w.table_name))
 
+    run_parallel(rewrite, winners)
+
 
 def _rewrite_catalog(spark: SparkSession, warehouse: str, resources: DataFrame) -> None:
     if resources.filter(F.col("is_csv")).isEmpty():
