@@ -289,12 +289,14 @@ def pass_share(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_where(member_is("ticket_type", NON_PASS), riders).alias("non_pass"),
         sum_where(member_is("ticket_type", TOTAL), riders).alias("total"),
     )
-    share = F.round(
-        F.col("pass").cast("decimal(20,0)") * F.lit(100) / F.col("total").cast("decimal(20,0)"), 1
-    )
+    # 100 * pass / total to one decimal, halves away from zero, in exact
+    # integer arithmetic: |tenths| = (2000 |pass| + |total|) div (2 |total|).
+    p, t = F.col("pass"), F.col("total")
+    tenths = F.expr("(abs(`pass`) * 2000 + abs(total)) div (2 * abs(total))")
+    signed = tenths * F.signum(p) * F.signum(t)
     return yearly.select(
         "muni_code", "fiscal_year", "pass", "non_pass", "total",
-        F.when(F.col("total") != 0, share).cast("double").alias("percent"),
+        F.when(t != 0, signed / F.lit(10.0)).cast("double").alias("percent"),
     )
 
 
@@ -468,7 +470,8 @@ WITH y AS (SELECT muni_code, fiscal_year,
   {_sum_where_sql(_M('ticket_type', TOTAL), _L('riders'))} AS total
   FROM tram_monthly GROUP BY 1, 2)
 SELECT muni_code, fiscal_year, pass, non_pass, total,
-       CAST(CASE WHEN total <> 0 THEN ROUND(CAST(pass AS DECIMAL(38,6)) * 100 / total, 1) END AS DOUBLE) AS percent
+       CASE WHEN total <> 0 THEN sign(pass) * sign(total)
+            * ((abs(pass) * 2000 + abs(total)) // (2 * abs(total))) / 10.0 END AS percent
 FROM y"""
 
 VENUES_ANNUAL_SQL = f"""
