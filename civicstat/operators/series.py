@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.text import strip_ws
 
+__all__ = [
+    "align", "change_from_previous", "joined_sums", "latest_per_key", "member_is",
+    "period_sum", "select_members", "sum_where", "year_range",
+]
+
 
 def member_is(dim: str, *values: str) -> Column:
     """True when the trimmed category cell ``dim`` is one of ``values``."""
@@ -106,3 +111,56 @@ def align(
     side's sums.
     """
     return left.join(right, list(keys), how)
+
+
+def joined_sums(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str],
+    left_sums: Mapping[str, Column] = {},
+    right_sums: Mapping[str, Column] = {},
+    left_maxes: Mapping[str, Column] = {},
+    right_keys: Sequence[str] | None = None,
+    right_zero_unmatched: Sequence[str] = (),
+) -> DataFrame:
+    """Sums as a left join on ``keys`` followed by grouping on ``group`` would give them.
+
+    Joining first repeats each left row once per matching right row (at least
+    once) and each right row once per left row. The same totals follow from
+    per-side aggregates: a left sum times ``max(1, right rows)``, a right sum
+    times the left row count; a maximum is unaffected. So the join's numbers
+    are reproduced without ever building the pairs, whatever the key's size.
+    ``right_keys`` names the right side's key columns when they differ.
+    A right sum is NULL where no pair has a value; for the names in
+    ``right_zero_unmatched`` (SQL's ``CASE ... ELSE 0``) a left row without
+    partner counts 0, as it does in the joined query.
+    """
+    rkeys = list(right_keys or keys)
+    l_agg = left.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_left_rows"),
+        *[F.sum(e).alias(f"_ls_{n}") for n, e in left_sums.items()],
+        *[F.max(e).alias(f"_lm_{n}") for n, e in left_maxes.items()],
+    )
+    r_agg = right.groupBy(*[F.col(rk).alias(k) for rk, k in zip(rkeys, keys)]).agg(
+        F.count(F.lit(1)).alias("_right_rows"),
+        *[F.sum(e).alias(f"_rs_{n}") for n, e in right_sums.items()],
+        *[F.count(e).alias(f"_rc_{n}") for n, e in right_sums.items()],
+    )
+    joined = l_agg.join(r_agg, list(keys), "left")
+    repeat_left = F.coalesce(F.col("_right_rows"), F.lit(1))
+    unmatched = F.col("_right_rows").isNull()
+
+    def right_total(n: str) -> Column:
+        total = F.sum(F.col(f"_rs_{n}") * F.col("_left_rows"))
+        if n not in right_zero_unmatched:
+            return total
+        valued = F.sum(F.coalesce(F.col(f"_rc_{n}"), F.lit(0)) * F.col("_left_rows")
+                       + F.when(unmatched, F.col("_left_rows")).otherwise(F.lit(0)))
+        return F.when(valued > 0, F.coalesce(total, F.lit(0)))
+
+    return joined.groupBy(*group).agg(
+        *[F.sum(F.col(f"_ls_{n}") * repeat_left).alias(n) for n in left_sums],
+        *[right_total(n).alias(n) for n in right_sums],
+        *[F.max(F.col(f"_lm_{n}")).alias(n) for n in left_maxes],
+    )

@@ -10,13 +10,14 @@ per-side aggregates so that no pair of rows is ever materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.functions.sql_text import decimal_sql, long_sql, member_sql, trim_sql
 from civicstat.functions.text import parse_decimal, parse_long, strip_ws
 from civicstat.operators.series import (
     change_from_previous,
+    joined_sums,
     latest_per_key,
     member_is,
     sum_where,
@@ -491,3 +492,134 @@ SELECT muni_code, rank, year, month, sex, population FROM (
   SELECT muni_code, cal_year AS year, year_month AS month, sex, persons AS population,
          CAST(ROW_NUMBER() OVER (PARTITION BY muni_code ORDER BY year_month, sex, persons) AS INTEGER) AS rank
   FROM pop_monthly WHERE cal_year = '2020') WHERE rank <= 12"""
+
+
+# ---------------------------------------------------------------------------
+# The original comparison queries as written, for parity checks. Each joins
+# two tables on period and sums afterwards, which repeats one side's rows per
+# row of the other; ``joined_sums`` reproduces those numbers from per-side
+# aggregates. Use the aligned jobs above for correct figures.
+
+
+def vital_monthly_as_written(spark: SparkSession, data_dir: str, n: int = RECENT) -> DataFrame:
+    """Population with births and deaths summed after joining every sex row to every vital row."""
+    pop = load(spark, data_dir, "pop_monthly")
+    vital = load(spark, data_dir, "vital_monthly")
+    value = parse_long("persons")
+    total = member_is("sex", TOTAL)
+    sums = joined_sums(
+        pop, vital, ["muni_code", "cal_year", "year_month"], ["muni_code", "cal_year", "year_month"],
+        right_sums={
+            "births": F.when(member_is("kind", BIRTH) & total, value).otherwise(F.lit(0)),
+            "deaths": F.when(member_is("kind", DEATH) & total, value).otherwise(F.lit(0)),
+        },
+        left_maxes={"population": F.when(total, value)},
+        right_zero_unmatched=["births", "deaths"],
+    ).select("muni_code", F.col("cal_year").alias("year"), F.col("year_month").alias("month"),
+             "population", "births", "deaths")
+    w = Window.partitionBy("muni_code").orderBy("year", "month")
+    with_change = sums.withColumn("change", F.col("population") - F.lag("population").over(w))
+    ranked = latest_per_key(with_change, ["muni_code"], [F.col("year").desc(), F.col("month").desc()], n)
+    return ranked.select("muni_code", "year", "month", "population", "births", "deaths", "change")
+
+
+def _fire_accidents_as_written(spark: SparkSession, data_dir: str, total_only: bool) -> DataFrame:
+    fire = load(spark, data_dir, "fire_monthly")
+    acc = load(spark, data_dir, "accidents_monthly")
+    stat = parse_long("stat_value")
+    is_total = member_is("kind", FIRE_TOTAL)
+    if total_only:
+        left = {"fires": F.when(is_total, parse_long("fire_count")).otherwise(F.lit(0)),
+                "damage": F.when(is_total, parse_long("damage_yen")).otherwise(F.lit(0))}
+    else:
+        left = {"fires": parse_long("fire_count")}
+    right = {"accidents": F.when(member_is("accident_stat", ACCIDENTS), stat).otherwise(F.lit(0))}
+    if total_only:
+        right["deaths"] = F.when(member_is("accident_stat", DEATHS), stat).otherwise(F.lit(0))
+    return joined_sums(
+        fire, acc, ["muni_code", "cal_year", "year_month"], ["muni_code", "cal_year"],
+        left_sums=left, right_sums=right, right_zero_unmatched=list(right),
+    ).withColumnRenamed("cal_year", "year")
+
+
+def fire_vs_accidents_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires and damage from 計 beside accidents and deaths, summed after a monthly join."""
+    return _fire_accidents_as_written(spark, data_dir, True).select(
+        "muni_code", "year", "fires", "damage", "accidents", "deaths")
+
+
+def fire_vs_accidents_all_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires over all kinds beside accidents, summed after a monthly join."""
+    return _fire_accidents_as_written(spark, data_dir, False).select("muni_code", "year", "fires", "accidents")
+
+
+def population_vs_waste_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population and collected waste joined on calendar year = fiscal year and month, then summed."""
+    pop = load(spark, data_dir, "pop_monthly")
+    waste = load(spark, data_dir, "waste_monthly")
+    sums = joined_sums(
+        pop, waste, ["muni_code", "cal_year", "year_month"], ["muni_code", "cal_year"],
+        left_sums={"pop_sum": F.when(member_is("sex", TOTAL), parse_long("persons")).otherwise(F.lit(0))},
+        right_sums={"tonnes": F.when(member_is("waste_flow", COLLECTED), parse_decimal("tonnes")).otherwise(F.lit(0))},
+        right_keys=["muni_code", "fiscal_year", "year_month"],
+        right_zero_unmatched=["tonnes"],
+    )
+    return sums.select(
+        "muni_code", F.col("cal_year").alias("year"),
+        (F.col("pop_sum") / F.lit(12)).alias("mean_population"), F.col("tonnes").cast("double").alias("tonnes"),
+    )
+
+
+def venues_annual_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Museum and zoo visitors summed after joining each museum row to the month's zoo rows."""
+    museum = load(spark, data_dir, "museum_monthly")
+    zoo = load(spark, data_dir, "zoo_monthly")
+    return joined_sums(
+        museum, zoo, ["muni_code", "fiscal_year", "year_month"], ["muni_code", "fiscal_year"],
+        left_sums={"museum": parse_long("persons")}, right_sums={"zoo": parse_long("visitors")},
+    ).select("muni_code", "fiscal_year", "museum", "zoo")
+
+
+VITAL_MONTHLY_AS_WRITTEN_SQL = f"""
+WITH g AS (
+  SELECT p.muni_code, p.cal_year AS year, p.year_month AS month,
+         MAX(CASE WHEN {_M('p.sex', TOTAL)} THEN {_L('p.persons')} END) AS population,
+         SUM(CASE WHEN {_M('v.kind', BIRTH)} AND {_M('v.sex', TOTAL)} THEN {_L('v.persons')} ELSE 0 END) AS births,
+         SUM(CASE WHEN {_M('v.kind', DEATH)} AND {_M('v.sex', TOTAL)} THEN {_L('v.persons')} ELSE 0 END) AS deaths
+  FROM pop_monthly p LEFT JOIN vital_monthly v
+    ON p.muni_code = v.muni_code AND p.cal_year = v.cal_year AND p.year_month = v.year_month
+  GROUP BY 1, 2, 3),
+c AS (SELECT *, population - LAG(population) OVER (PARTITION BY muni_code ORDER BY year, month) AS change FROM g)
+SELECT muni_code, year, month, population, births, deaths, change FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY muni_code ORDER BY year DESC, month DESC) AS r FROM c) WHERE r <= 24"""
+
+FIRE_VS_ACCIDENTS_AS_WRITTEN_SQL = f"""
+SELECT f.muni_code, f.cal_year AS year,
+  SUM(CASE WHEN {_M('f.kind', FIRE_TOTAL)} THEN {_L('f.fire_count')} ELSE 0 END) AS fires,
+  SUM(CASE WHEN {_M('f.kind', FIRE_TOTAL)} THEN {_L('f.damage_yen')} ELSE 0 END) AS damage,
+  SUM(CASE WHEN {_M('t.accident_stat', ACCIDENTS)} THEN {_L('t.stat_value')} ELSE 0 END) AS accidents,
+  SUM(CASE WHEN {_M('t.accident_stat', DEATHS)} THEN {_L('t.stat_value')} ELSE 0 END) AS deaths
+FROM fire_monthly f LEFT JOIN accidents_monthly t
+  ON f.muni_code = t.muni_code AND f.cal_year = t.cal_year AND f.year_month = t.year_month
+GROUP BY 1, 2"""
+
+FIRE_VS_ACCIDENTS_ALL_AS_WRITTEN_SQL = f"""
+SELECT f.muni_code, f.cal_year AS year, SUM({_L('f.fire_count')}) AS fires,
+  SUM(CASE WHEN {_M('t.accident_stat', ACCIDENTS)} THEN {_L('t.stat_value')} ELSE 0 END) AS accidents
+FROM fire_monthly f LEFT JOIN accidents_monthly t
+  ON f.muni_code = t.muni_code AND f.cal_year = t.cal_year AND f.year_month = t.year_month
+GROUP BY 1, 2"""
+
+POPULATION_VS_WASTE_AS_WRITTEN_SQL = f"""
+SELECT p.muni_code, p.cal_year AS year,
+  SUM(CASE WHEN {_M('p.sex', TOTAL)} THEN {_L('p.persons')} ELSE 0 END) / 12.0 AS mean_population,
+  CAST(SUM(CASE WHEN {_M('w.waste_flow', COLLECTED)} THEN {_D('w.tonnes')} ELSE 0 END) AS DOUBLE) AS tonnes
+FROM pop_monthly p LEFT JOIN waste_monthly w
+  ON p.muni_code = w.muni_code AND p.cal_year = w.fiscal_year AND p.year_month = w.year_month
+GROUP BY 1, 2"""
+
+VENUES_ANNUAL_AS_WRITTEN_SQL = f"""
+SELECT m.muni_code, m.fiscal_year, SUM({_L('m.persons')}) AS museum, SUM({_L('z.visitors')}) AS zoo
+FROM museum_monthly m LEFT JOIN zoo_monthly z
+  ON m.muni_code = z.muni_code AND m.fiscal_year = z.fiscal_year AND m.year_month = z.year_month
+GROUP BY 1, 2"""

@@ -48,6 +48,11 @@ CASES = [
     (analyses.venues_annual, analyses.VENUES_ANNUAL_SQL),
     (analyses.population_rows, analyses.POPULATION_ROWS_SQL),
     (analyses.year_rows, analyses.YEAR_ROWS_SQL),
+    (analyses.vital_monthly_as_written, analyses.VITAL_MONTHLY_AS_WRITTEN_SQL),
+    (analyses.fire_vs_accidents_as_written, analyses.FIRE_VS_ACCIDENTS_AS_WRITTEN_SQL),
+    (analyses.fire_vs_accidents_all_as_written, analyses.FIRE_VS_ACCIDENTS_ALL_AS_WRITTEN_SQL),
+    (analyses.population_vs_waste_as_written, analyses.POPULATION_VS_WASTE_AS_WRITTEN_SQL),
+    (analyses.venues_annual_as_written, analyses.VENUES_ANNUAL_AS_WRITTEN_SQL),
 ]
 
 
