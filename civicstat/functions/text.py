@@ -75,6 +75,18 @@ def parse_long(c: Column | str) -> Column:
     return parse_decimal(c, 0).try_cast(LongType())
 
 
+def strict_long(c: Column | str) -> Column:
+    """Read a cell that must hold a plain number as a bigint, failing the job otherwise.
+
+    For tables whose measures are known to be clean; a cell such as '' or
+    '1,234' raises an error naming the value instead of becoming NULL.
+    """
+    col = _col(c)
+    return F.when(col.rlike(NUMBER_PATTERN), col.cast(DecimalType(38, 0)).cast(LongType())).otherwise(
+        F.raise_error(F.concat(F.lit("not a plain number: "), F.coalesce(col, F.lit("NULL"))))
+    )
+
+
 def parse_double(c: Column | str, scale: int = 4) -> Column:
     """Read a fractional measure (tonnes, ratios) as a decimal.
 

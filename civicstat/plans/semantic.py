@@ -264,6 +264,28 @@ def metric_query(
     return df.groupBy(*[lt.dimension(d).expr() for d in dimensions]).agg(*aggs)
 
 
+def related_query(
+    spark: SparkSession,
+    data_dir: str,
+    model: SemanticModel,
+    left: tuple[str, list[str]],
+    right: tuple[str, list[str]],
+    dimensions: list[str],
+    how: str = "left",
+) -> DataFrame:
+    """Facts of two related tables at one grain, each aggregated alone, then joined.
+
+    ``left`` and ``right`` are (table, facts); output fact columns are named
+    ``<table>_<fact>``. Aggregating before the join keeps either side's rows
+    from multiplying the other's sums.
+    """
+    sides = []
+    for table, facts in (left, right):
+        agg = metric_query(spark, data_dir, model, table, dimensions, facts=facts)
+        sides.append(agg.select(*dimensions, *[F.col(f).alias(f"{table}_{f}") for f in facts]))
+    return sides[0].join(sides[1], dimensions, how)
+
+
 def logical_tram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed view of the tram table: dimensions and integer facts for every raw row."""
     return logical_table(spark, data_dir, MODEL, "tram")

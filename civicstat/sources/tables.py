@@ -25,3 +25,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_many(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables from one folder, in the order given."""
     return [load(spark, data_dir, n) for n in names]
+
+
+def preview(spark: SparkSession, data_dir: str, name: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a table, for a look at its shape."""
+    return load(spark, data_dir, name).limit(n)
+
+
+def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+    """Store one stage of a job as Parquet and return the stored table.
+
+    Reading the stored rows back cuts the lineage, so later stages neither
+    recompute the stage nor repeat its side effects after a lost executor.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
