@@ -192,3 +192,38 @@ def test_round_trip_of_a_statistical_table(spark, sf_small, scratch_dir):
                   if any(c.strip() for c in (r.cal_year, r.year_month, r.sex, r.persons)))
     assert got == want
     assert table.filter(F.col("年次").isNull()).count() == 0
+
+
+def test_fitted_records_have_header_width():
+    """Property: every kept record has exactly the header's width and is not blank."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cell = st.sampled_from(["", " ", "a", "1,2", "x\ny", '"q"', "　", "値"])
+    row = st.lists(cell, min_size=0, max_size=6)
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=8))
+    def check(rows):
+        import csv
+        import io
+
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator="\r\n")
+        for r in rows:
+            writer.writerow(r)
+        n, header, kept = files.parse_csv_text(buf.getvalue())
+        if n < 2:
+            assert kept == []
+            return
+        width = len(header)
+        for i, cells in kept:
+            assert len(cells) == width
+            assert any(c.strip() for c in rows[i])
+            assert cells == (rows[i] + [""] * width)[:width]
+        kept_ids = {i for i, _ in kept}
+        for i in range(1, len(rows)):
+            if i not in kept_ids:
+                assert not any(c.strip() for c in rows[i])
+
+    check()

@@ -64,3 +64,16 @@ def test_matches_reference_sql(spark, sf_small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_aligned_sums_equal_single_table_sums(spark, sf_small):
+    """Joining aligned series never changes either side's totals."""
+    from pyspark.sql import functions as F
+
+    venues = analyses.venues_annual(spark, sf_small)
+    museum = dashboard.museum_by_year(spark, sf_small, "0000", "9999")
+    left = {(r.muni_code, r.fiscal_year): r.museum for r in venues.collect()}
+    right = {(r.muni_code, r.fiscal_year): r.visitors for r in museum.collect()}
+    assert left == right
+    fires = analyses.fire_vs_accidents_all(spark, sf_small).agg(F.sum("fires")).collect()[0][0]
+    assert fires == analyses.fire_annual(spark, sf_small).agg(F.sum("fires")).collect()[0][0]
