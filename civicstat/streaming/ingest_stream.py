@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.text import strip_ws
-from civicstat.plans.ingest import catalog_of, parsed_fetches, run_parallel, write_table
+from civicstat.plans.ingest import (
+    catalog_of,
+    parsed_fetches,
+    run_parallel,
+    stage_winning_records,
+    write_table_from_partition,
+)
 from civicstat.session import work_dir
 from civicstat.sources import portal
 from civicstat.sources.tables import load
@@ -79,14 +85,20 @@ def ingest_stream(
         )
         replace_keys(spark, rows, rows.select("resource_id"), status_path, "resource_id", buckets, batch_id,
                      STATUS_SCHEMA, os.path.join(progress, "staging"))
-        _rewrite_tables(spark, warehouse, progress, parsed)
+        _rewrite_tables(spark, warehouse, progress, parsed, batch_id)
         _rewrite_catalog(spark, warehouse, resources)
 
     run_available(spark, source_dir, file_glob, progress, apply, max_files_per_trigger)
     return read_status(spark, warehouse).select("resource_id", "table_name", "status", "rows", "message")
 
 
-def _rewrite_tables(spark: SparkSession, warehouse: str, progress: str, parsed: DataFrame) -> None:
+def _rewrite_tables(spark: SparkSession, warehouse: str, progress: str, parsed: DataFrame, batch_id: int) -> None:
+    """Rewrite every table a batch's resources feed from its current winner.
+
+    The winners' records are exploded once into a store partitioned by table
+    name (under the batch id, so a replay rewrites the same store), and each
+    table is written from its own partition.
+    """
     names = [r.table_name for r in parsed.select("table_name").distinct().collect() if r.table_name]
     if not names:
         return
@@ -94,15 +106,22 @@ def _rewrite_tables(spark: SparkSession, warehouse: str, progress: str, parsed:
     winners = status.groupBy("table_name").agg(
         F.max_by(F.struct("fetch_id", "batch"), F.col("position")).alias("w")
     ).select("table_name", F.col("w.fetch_id").alias("fetch_id"), F.col("w.batch").alias("batch")).collect()
-
-    def rewrite(w) -> None:
-        stored = spark.read.parquet(os.path.join(progress, "parsed", f"batch={w.batch}"))
-        found = stored.filter(F.col("fetch_id") == w.fetch_id).select(
-            F.transform("header", lambda c: strip_ws(c)).alias("h")).first()
-        if found is not None:
-            write_table(stored, w.fetch_id, list(found.h), os.path.join(warehouse, "tables", w.table_name))
-
-    run_parallel(rewrite, winners)
+    if not winners:
+        return
+    sources = sorted({w.batch for w in winners})
+    stored = spark.read.parquet(*[os.path.join(progress, "parsed", f"batch={b}") for b in sources])
+    chosen = spark.createDataFrame([(w.table_name, w.fetch_id) for w in winners], "table_name string, fetch_id long")
+    headers = {
+        r.table_name: list(r.h)
+        for r in stored.join(chosen, ["table_name", "fetch_id"], "left_semi")
+        .select("table_name", F.transform("header", lambda c: strip_ws(c)).alias("h")).collect()
+    }
+    records = stage_winning_records(stored, chosen, os.path.join(progress, "records", f"batch={batch_id}"))
+
+    def rewrite(name: str) -> None:
+        write_table_from_partition(records, name, headers[name], os.path.join(warehouse, "tables", name))
+
+    run_parallel(rewrite, sorted(headers))
 
 
 def _rewrite_catalog(spark: SparkSession, warehouse: str, resources: DataFrame) -> None:
