@@ -1,11 +1,13 @@
 """Questions against the semantic model: field tagging and verified-question matching.
 
 ``tag_terms`` finds the model fields a question mentions through their
-synonyms. Substrings of each question with the lengths the synonym list uses
-are equi-joined to the (broadcast, configuration-sized) synonym table, so no
-question is compared with every synonym. Where one match lies inside a
-longer one (件数 inside 火災件数) only the longer is kept. A synonym that names
-several fields returns all of them.
+synonyms. Each question is scanned once by an Aho-Corasick automaton of the
+configuration-sized synonym list, in time linear in its length; without the
+automaton library, substrings of the lengths the list uses are equi-joined
+to the broadcast synonym table instead. Either way no question is compared
+with every synonym. Where one match lies inside a longer one (件数 inside
+火災件数) only the longer is kept. A synonym that names several fields
+returns all of them.
 
 ``match_verified`` pairs each question with the verified question whose
 character-bigram set is most similar (Jaccard), by joining bigrams, so only
@@ -14,6 +16,7 @@ pairs sharing a bigram are ever counted.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,11 +104,59 @@ def tag(questions: DataFrame, synonyms: DataFrame, lengths: list[int]) -> DataFr
     return outer.join(F.broadcast(synonyms), "term").select("conv_id", "turn", "term", "field", "start")
 
 
+def outermost_matches(text: str, automaton) -> list[tuple[int, str]]:
+    """(1-based start, term) of every term occurrence not inside a longer or earlier-starting one."""
+    found = sorted(((end - len(term) + 2, term) for end, term in automaton.iter(text)),
+                   key=lambda m: (m[0], -len(m[1])))
+    kept, reach = [], 0
+    for start, term in found:
+        stop = start + len(term) - 1
+        if stop > reach:
+            kept.append((start, term))
+        reach = max(reach, stop)
+    return kept
+
+
+def tag_with_automaton(questions: DataFrame, synonyms: DataFrame, terms: list[str]) -> DataFrame:
+    """The same tags as ``tag``, found per question with an Aho-Corasick automaton.
+
+    Work per question is linear in its length, instead of one row per
+    substring; the automaton is built once per Arrow batch from the
+    configuration-sized term list.
+    """
+    import ahocorasick
+
+    chosen = sorted(set(terms))
+
+    @F.pandas_udf("array<struct<start:int,term:string>>")
+    def find(texts: pd.Series) -> pd.Series:
+        automaton = ahocorasick.Automaton()
+        for t in chosen:
+            automaton.add_word(t, t)
+        automaton.make_automaton()
+        return pd.Series([[{"start": s, "term": t} for s, t in outermost_matches(x, automaton)]
+                          if isinstance(x, str) else [] for x in texts])
+
+    lowered = questions.select("conv_id", "turn", F.lower(F.col("question")).alias("q"))
+    hits = lowered.select("conv_id", "turn", F.explode(find("q")).alias("m")).select(
+        "conv_id", "turn", F.col("m.term").alias("term"), F.col("m.start").alias("start"))
+    return hits.join(F.broadcast(synonyms), "term").select("conv_id", "turn", "term", "field", "start")
+
+
+def _has_automaton() -> bool:
+    import importlib.util
+
+    return importlib.util.find_spec("ahocorasick") is not None
+
+
 def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each user question with the model fields its text mentions."""
     synonyms = synonym_table(spark)
-    lengths = sorted({len(r.term) for r in synonyms.select("term").distinct().collect()})
-    return tag(user_questions(load(spark, data_dir, "conversations")), synonyms, lengths)
+    terms = [r.term for r in synonyms.select("term").distinct().collect()]
+    questions = user_questions(load(spark, data_dir, "conversations"))
+    if _has_automaton():
+        return tag_with_automaton(questions, synonyms, terms)
+    return tag(questions, synonyms, sorted({len(t) for t in terms}))
 
 
 def verified_table(spark: SparkSession) -> DataFrame:

@@ -54,3 +54,19 @@ def test_matching_prefers_the_closest_verified_question(spark):
     assert got[1].job == "tram_recent"
     assert got[2].job == "tram_vs_airport"
     assert got[3].verified_name is None
+
+
+def test_automaton_tags_equal_join_tags(spark, sf_small):
+    # Made-up questions mixed with the sample conversations.
+    extra = spark.createDataFrame([
+        (9001, 0, "火災件数と交通事故件数を年次で比較して"),
+        (9002, 0, "件数と火災件数、ごみ収集量とごみ量"),
+        (9003, 0, "Show tram riders, revenue and fires"),
+    ], "conv_id long, turn long, question string")
+    conv = spark.read.parquet(f"{sf_small}/conversations.parquet")
+    qs = questions.user_questions(conv).unionByName(extra)
+    syn = questions.synonym_table(spark)
+    terms = [r.term for r in syn.select("term").distinct().collect()]
+    a = sorted(tuple(r) for r in questions.tag_with_automaton(qs, syn, terms).collect())
+    b = sorted(tuple(r) for r in questions.tag(qs, syn, sorted({len(t) for t in terms})).collect())
+    assert a == b and any(r[0] == 9002 for r in a)
