@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from civicstat.plans import enrich
 

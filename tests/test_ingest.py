@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstat.plans import ingest
-from civicstat.sources import files, portal
+from civicstat.sources import files
 
 T0 = dt.datetime(2026, 1, 1)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicstat.functions.text import strict_long
 from civicstat.plans import analyses, ingest, semantic
@@ -60,4 +59,3 @@ def test_related_query_reproduces_aligned_venues(spark, sf_small):
     got = sorted((r.muni_code, r.fiscal_year, r.museum_visitors, r.zoo_visitors) for r in rel.collect())
     want = sorted(tuple(r) for r in analyses.venues_annual(spark, sf_small).collect())
     assert got == want
-    assert F is not None
