@@ -67,6 +67,21 @@ def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
     return spark.createDataFrame(rows, OBJECT_SCHEMA)
 
 
+def describe_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """Metadata snapshot of the tables and views of one catalog database.
+
+    Table and column comments come from the catalog; the listing is
+    metadata, bounded by the number of objects, not by their data.
+    """
+    rows = []
+    for table in spark.catalog.listTables(database):
+        if table.isTemporary:
+            continue
+        for pos, col in enumerate(spark.catalog.listColumns(table.name, database), start=1):
+            rows.append((table.name, col.name, pos, table.description, col.description))
+    return spark.createDataFrame(rows, OBJECT_SCHEMA)
+
+
 def describe_objects(spark: SparkSession, data_dir: str, tables: Sequence[str] = STATISTICAL_TABLES) -> DataFrame:
     """Metadata snapshot of the statistical tables, columns in ordinal order."""
     return describe_tables(spark, {t: load(spark, data_dir, t) for t in tables})

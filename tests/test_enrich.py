@@ -97,3 +97,14 @@ def test_rerun_without_overwrite_changes_nothing(spark, sf_small, scratch_dir):
 def test_default_translation_renders_templates(spark, sf_small):
     rows = enrich.translate_descriptions(spark, sf_small).collect()
     assert rows and all("値" in r.description or "列" in r.description for r in rows)
+
+
+def test_describe_catalog_reads_stored_comments(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS enrich_test")
+    spark.sql("DROP TABLE IF EXISTS enrich_test.t")
+    spark.sql("CREATE TABLE enrich_test.t (a STRING COMMENT 'first', `年次` STRING) USING parquet COMMENT 'made-up table'")
+    rows = enrich.describe_catalog(spark, "enrich_test").collect()
+    got = {(r.column_name, r.ordinal_position, r.table_comment, r.column_comment) for r in rows}
+    assert got == {("a", 1, "made-up table", "first"), ("年次", 2, "made-up table", None)}
+    work = enrich.select_work(enrich.describe_catalog(spark, "enrich_test")).collect()
+    assert [(r.needs_work, r.blank_columns) for r in work] == [(True, 1)]
