@@ -227,3 +227,68 @@ def test_fitted_records_have_header_width():
                 assert not any(c.strip() for c in rows[i])
 
     check()
+
+
+def test_status_matches_brute_force(spark, sf_small):
+    """Latest download per fetchable resource, judged by plain Python over the raw rows."""
+    import csv
+    import io
+
+    con = duckdb.connect()
+    landed = con.execute(f"SELECT fetch_id, resource_id, fetched_at, http_status, content "
+                         f"FROM '{sf_small}/landed_files.parquet'").fetchall()
+    manifest = {r.resource_id: r for r in ingest.portal_manifest(spark, sf_small).collect()}
+    latest = {}
+    for fid, rid, at, status, content in landed:
+        if rid not in latest or (at, fid) > latest[rid][:2]:
+            latest[rid] = (at, fid, status, content)
+    want = {}
+    for rid, (_, _, status, content) in latest.items():
+        m = manifest.get(rid)
+        if m is None or not m.fetchable:
+            continue
+        if status != 200:
+            want[rid] = ("ERROR", 0)
+            continue
+        text = None
+        for codec in ("cp932", "utf-8-sig", "utf-8"):
+            try:
+                text = bytes(content).decode(codec)
+                break
+            except (UnicodeDecodeError, TypeError):
+                continue
+        if text is None:
+            want[rid] = ("ERROR", 0)
+            continue
+        records = list(csv.reader(io.StringIO(text, newline="")))
+        if len(records) < 2:
+            want[rid] = ("SKIP", 0)
+        else:
+            want[rid] = ("OK", sum(1 for r in records[1:] if any(c.strip() for c in r)))
+    got = {r.resource_id: (r.status, r.rows) for r in ingest.ingest_status(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_dirty_round_trip(spark, sf_small, scratch_dir):
+    """Made-up dirty rendering of zoo rows: BOM, padded header, quoting, blank and comma-only rows."""
+    zoo = spark.read.parquet(os.path.join(sf_small, "zoo_monthly.parquet")).collect()
+    header = " 年度,月次　,開園日数【日】,　入園者総数【人】 ,備考"
+    lines = [header]
+    for i, r in enumerate(zoo):
+        note = '"a, b"' if i % 3 == 0 else ('"two\r\nlines"' if i % 3 == 1 else "")
+        lines.append(f"{r.fiscal_year},{r.year_month},{r.open_days},\"{r.visitors}\",{note}")
+        if i % 10 == 0:
+            lines.append("")
+            lines.append(",,,,")
+    body = b"\xef\xbb\xbf" + ("\r\n".join(lines) + "\r\n").encode("utf-8")
+    pages = [_page(1, 1, [_pkg("zoo", [_res("z1", "zoo-data.csv")])])]
+    _write_inputs(spark, scratch_dir, pages, [(1, "z1", "x", "u", T0, 200, None, body)])
+    wh = os.path.join(scratch_dir, "wh")
+    written = ingest.ingest_open_data(spark, scratch_dir, warehouse=wh).collect()
+    assert [w.header for w in written] == [["年度", "月次", "開園日数【日】", "入園者総数【人】", "備考"]]
+    table = spark.read.parquet(os.path.join(wh, "tables", written[0].table_name))
+    got = sorted(tuple(r)[:4] for r in table.collect())
+    want = sorted((r.fiscal_year, r.year_month, r.open_days, r.visitors) for r in zoo)
+    assert got == want
+    notes = {r["備考"] for r in table.collect()}
+    assert notes == {"a, b", "two\r\nlines", ""}
