@@ -60,10 +60,18 @@ class Fact:
 
 @dataclass(frozen=True)
 class Metric:
+    """A named aggregate of a fact, optionally over one dimension's members only.
+
+    ``members`` is (dimension name, values): a metric such as total
+    population reads only the stored total member, so it never adds a total
+    to its own parts.
+    """
+
     name: str
     fact: str
     agg: str = "sum"
     synonyms: tuple[str, ...] = ()
+    members: tuple[str, tuple[str, ...]] | None = None
 
 
 @dataclass(frozen=True)
@@ -122,6 +130,7 @@ MODEL = SemanticModel(
                 Dimension("sex", "sex", True, ("性別", "男女"), "総数", ("男", "女")),
             ),
             (Fact("population", "persons", synonyms=("人口", "推計人口", "住民数")),),
+            (Metric("total_population", "population", synonyms=("推計総人口", "総人口"), members=("sex", ("総数",))),),
         ),
         "vital": LogicalTable(
             "vital", "vital_monthly",
@@ -140,6 +149,10 @@ MODEL = SemanticModel(
                 Fact("riders", "riders", synonyms=("乗車人数", "乗客数", "市電利用者")),
                 Fact("revenue", "fare_revenue_yen", synonyms=("乗車料収入", "収入", "運賃収入")),
             ),
+            (
+                Metric("tram_ridership_total", "riders", synonyms=("乗車人数合計",), members=("ticket", ("総数",))),
+                Metric("tram_revenue_total", "revenue", synonyms=("乗車料収入合計",), members=("ticket", ("総数",))),
+            ),
         ),
         "airport": LogicalTable(
             "airport", "airport_monthly",
@@ -184,6 +197,7 @@ MODEL = SemanticModel(
                 Dimension("visitor_age", "visitor_age", True, ("入館者区分", "大人小中学生")),
             ),
             (Fact("visitors", "persons", synonyms=("博物館入館者数", "博物館来館者", "博物館利用者")),),
+            (Metric("museum_visitors_total", "visitors", synonyms=("博物館入館者数合計",)),),
             primary_key=("muni_code", "fiscal_year", "year_month", "exhibit_class", "visitor_age"),
         ),
         "zoo": LogicalTable(
@@ -256,7 +270,11 @@ def metric_query(
     aggs = []
     for m in metrics:
         metric = lt.metric(m)
-        aggs.append(_agg(metric.agg, lt.fact(metric.fact).value()).alias(metric.name))
+        value = lt.fact(metric.fact).value()
+        if metric.members is not None:
+            dim, values = metric.members
+            value = F.when(strip_ws(lt.dimension(dim).column).isin(list(values)), value)
+        aggs.append(_agg(metric.agg, value).alias(metric.name))
     for f in facts:
         fact = lt.fact(f)
         agg = _agg(fact.default_agg, fact.value())

@@ -52,3 +52,11 @@ def test_metric_query_reproduces_annual_tram(spark, sf_small):
         where=strip_ws("ticket_type") == "総数",
     )
     assert sorted(via_model.collect()) == sorted(tram_annual(spark, sf_small).collect())
+
+
+def test_member_filtered_metrics_reproduce_annual_tram(spark, sf_small):
+    from civicstat.plans.analyses import tram_annual
+
+    via_model = semantic.metric_query(spark, sf_small, semantic.MODEL, "tram", ["muni_code", "fiscal_year"],
+                                      metrics=["tram_ridership_total", "tram_revenue_total"])
+    assert sorted(tuple(r) for r in via_model.collect()) == sorted(tuple(r) for r in tram_annual(spark, sf_small).collect())
