@@ -1,6 +1,6 @@
 """The text conventions of ``civicstat.functions.text`` written as DuckDB SQL.
 
-Queries that can be stated in SQL carry a reference statement built from these
+Queries that can be stated in SQL carry a DuckDB statement of their result built from these
 fragments; tests run it in DuckDB over the same Parquet tables and compare it
 with the Spark job. DuckDB's regular expressions have no look-around and its
 ``\\s`` is ASCII-only, so the white-space class is spelled out.

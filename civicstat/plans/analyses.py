@@ -332,7 +332,7 @@ def year_rows(spark: SparkSession, data_dir: str, year: str = "2020", n: int = 1
     return ranked.select("muni_code", "rank", "year", "month", "sex", "population")
 
 
-# Reference statements in DuckDB SQL over tables registered under their names.
+# DuckDB statements of each job's result, over tables registered under their names.
 # Tests compare each job with its statement.
 _L, _D, _M, _T = long_sql, decimal_sql, member_sql, trim_sql
 

@@ -211,7 +211,7 @@ def waste_top_kinds(
     )
 
 
-# Reference statements in DuckDB SQL over tables registered under their names,
+# DuckDB statements of each job's result, over tables registered under their names,
 # for the default range 2015-2021. Tests compare each job with its statement.
 _L, _D, _M, _T = long_sql, decimal_sql, member_sql, trim_sql
 _IN_RANGE = "BETWEEN '2015' AND '2021'"

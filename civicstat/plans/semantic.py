@@ -415,7 +415,7 @@ def total_member_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts_out)
 
 
-# Reference statements in DuckDB SQL over tables registered under their names.
+# DuckDB statements of each job's result, over tables registered under their names.
 _L, _D, _M, _T = long_sql, decimal_sql, member_sql, trim_sql
 
 LOGICAL_TRAM_SQL = f"""

@@ -1,4 +1,4 @@
-"""Semantic-model jobs and model checks against their DuckDB reference statements."""
+"""Semantic-model jobs and model checks against the DuckDB statements of their results."""
 
 from __future__ import annotations
 
@@ -18,12 +18,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_its_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 

@@ -1,4 +1,4 @@
-"""Statistical series jobs against their DuckDB reference statements.
+"""Statistical series jobs against the DuckDB statements of their results.
 
 Each job runs on the sample tables and on the odd tables (NULL-free but with
 padded categories, unreadable measures, repeated and revised rows).
@@ -57,12 +57,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_its_sql(spark, sf_small, job, sql):
     assert assert_same_rows(job(spark, sf_small), sf_small, sql) > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
