@@ -292,3 +292,24 @@ def test_dirty_round_trip(spark, sf_small, scratch_dir):
     assert got == want
     notes = {r["備考"] for r in table.collect()}
     assert notes == {"a, b", "two\r\nlines", ""}
+
+
+def test_unparsable_file_fails_alone(spark, scratch_dir, monkeypatch):
+    from civicstat.sources import files as files_module
+
+    def parse_or_fail(text):
+        # Made-up failure for one file only.
+        if text and text.startswith("boom"):
+            raise files_module.csv.Error("made-up parse failure")
+        return original(text)
+
+    original = files_module.parse_csv_text
+    monkeypatch.setattr(files_module, "parse_csv_text", parse_or_fail)
+    pages = [_page(1, 1, [_pkg("p", [_res("a", "a.csv"), _res("b", "b.csv")])])]
+    _write_inputs(spark, scratch_dir, pages, [
+        (1, "a", "x", "u", T0, 200, None, b"\xef\xbb\xbfboom,x\n1,2\n"),
+        (2, "b", "x", "u", T0, 200, None, b"\xef\xbb\xbfh\n1\n"),
+    ])
+    got = {r.resource_id: (r.status, r.message) for r in ingest.ingest_status(spark, scratch_dir).collect()}
+    assert got["a"][0] == "ERROR" and "made-up parse failure" in got["a"][1]
+    assert got["b"] == ("OK", "b.csv")
