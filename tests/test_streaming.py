@@ -79,3 +79,33 @@ def test_streamed_ingest_equals_batch_ingest(spark, sf_small, scratch_dir):
     catalog = spark.read.parquet(os.path.join(wh, "dataset_catalog"))
     assert catalog.filter(F.col("ingest_status") == "NOT_RUN").count() >= 0
     assert catalog.count() == ingest.dataset_catalog(spark, sf_small).count()
+
+
+def test_replayed_and_interrupted_batches_converge(spark, scratch_dir):
+    from civicstat.streaming.refresh import replace_keys
+
+    schema = "chunk_id string, file_name string, chunk_index long, chunk_text string"
+    table = os.path.join(scratch_dir, "t")
+    stages = os.path.join(scratch_dir, "stages")
+
+    def rows(items):
+        return spark.createDataFrame(items, schema)
+
+    def keys(names):
+        return spark.createDataFrame([(n,) for n in names], "file_name string")
+
+    first = rows([("a_0000", "a", 0, "x" * 40), ("b_0000", "b", 0, "y" * 40), ("c_0000", "c", 0, "z" * 40)])
+    replace_keys(spark, first, keys(["a", "b", "c"]), table, "file_name", 4, 0, schema, stages)
+    second = rows([("a_0000", "a", 0, "new" * 20)])
+    # Batch 1 replaces a and removes every piece of b (b arrives again with no pieces).
+    replace_keys(spark, second, keys(["a", "b"]), table, "file_name", 4, 1, schema, stages)
+    once = sorted(tuple(r) for r in spark.read.parquet(table).filter("chunk_id IS NOT NULL").drop("bucket").collect())
+    # A replay of batch 1 (after a restart) reuses its stage and changes nothing.
+    replace_keys(spark, second, keys(["a", "b"]), table, "file_name", 4, 1, schema, stages)
+    again = sorted(tuple(r) for r in spark.read.parquet(table).filter("chunk_id IS NOT NULL").drop("bucket").collect())
+    assert once == again == [("a_0000", "a", 0, "new" * 20), ("c_0000", "c", 0, "z" * 40)]
+    # A stage left without its success marker (a crash while staging) is rebuilt.
+    os.remove(os.path.join(stages, "batch=1", "_SUCCESS"))
+    replace_keys(spark, second, keys(["a", "b"]), table, "file_name", 4, 1, schema, stages)
+    rebuilt = sorted(tuple(r) for r in spark.read.parquet(table).filter("chunk_id IS NOT NULL").drop("bucket").collect())
+    assert rebuilt == once
