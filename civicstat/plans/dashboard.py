@@ -122,6 +122,21 @@ def fires_by_kind(spark: SparkSession, data_dir: str, start: str = DEFAULT_START
     )
 
 
+def fires_rollup(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Fires and damage per municipality and year by kind, with all-kind subtotals, in one pass.
+
+    ``rollup`` returns both grains from one aggregation: rows with a kind,
+    and rows whose kind is NULL holding the year's total over every kind
+    (a published 計 row included, as in ``fires_by_year``).
+    """
+    df = _range(spark, data_dir, "fire_monthly", "cal_year", start, end)
+    rolled = df.rollup("muni_code", F.col("cal_year").alias("year"), strip_ws("kind").alias("kind")).agg(
+        F.sum(parse_long("fire_count")).alias("fires"),
+        F.sum(parse_long("damage_yen")).alias("damage"),
+    )
+    return rolled.filter(F.col("muni_code").isNotNull() & F.col("year").isNotNull())
+
+
 def accidents_by_year(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Traffic accidents, deaths and injuries per municipality and year, over all stations.
 
@@ -376,3 +391,11 @@ def art_by_year(art: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_E
     """Art museum visitors per municipality and fiscal year."""
     df = year_range(art, "fiscal_year", start, end)
     return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("visitors")).alias("visitors"))
+
+FIRES_ROLLUP_SQL = f"""
+SELECT * FROM (
+  SELECT muni_code, cal_year AS year, {_T('kind')} AS kind,
+         SUM({_L('fire_count')}) AS fires, SUM({_L('damage_yen')}) AS damage
+  FROM fire_monthly WHERE cal_year {_IN_RANGE}
+  GROUP BY ROLLUP (muni_code, cal_year, {_T('kind')}))
+WHERE muni_code IS NOT NULL AND year IS NOT NULL"""

@@ -36,10 +36,11 @@ class Dimension:
     synonyms: tuple[str, ...] = ()
     total_member: str | None = None
     parts: tuple[str, ...] = ()
+    description: str = ""
 
     def expr(self) -> Column:
         col = strip_ws(self.column) if self.trimmed else F.col(self.column)
-        return col.alias(self.name)
+        return col.alias(self.name, metadata={"comment": self.description}) if self.description else col.alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,15 @@ class Fact:
     whole: bool = True
     default_agg: str = "sum"
     synonyms: tuple[str, ...] = ()
+    description: str = ""
 
     def value(self) -> Column:
         return parse_long(self.column) if self.whole else parse_decimal(self.column)
 
     def expr(self) -> Column:
         v = self.value()
-        return (v if self.whole else v.cast("double")).alias(self.name)
+        typed = v if self.whole else v.cast("double")
+        return typed.alias(self.name, metadata={"comment": self.description}) if self.description else typed.alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -143,11 +146,14 @@ MODEL = SemanticModel(
         "tram": LogicalTable(
             "tram", "tram_monthly",
             _period("fiscal_year", FISCAL_YEAR) + (
-                Dimension("ticket", "ticket_type", True, ("定期区分", "乗車種別", "総数定期定期外"), "総数", ("定期", "定期外")),
+                Dimension("ticket", "ticket_type", True, ("定期区分", "乗車種別", "総数定期定期外"), "総数", ("定期", "定期外"),
+                          description="Ticket type: 総数 is the stored total of 定期 (season) and 定期外 (other)"),
             ),
             (
-                Fact("riders", "riders", synonyms=("乗車人数", "乗客数", "市電利用者")),
-                Fact("revenue", "fare_revenue_yen", synonyms=("乗車料収入", "収入", "運賃収入")),
+                Fact("riders", "riders", synonyms=("乗車人数", "乗客数", "市電利用者"),
+                     description="Tram riders (persons); sum the total member, never total and parts together"),
+                Fact("revenue", "fare_revenue_yen", synonyms=("乗車料収入", "収入", "運賃収入"),
+                     description="Fare revenue (yen)"),
             ),
             (
                 Metric("tram_ridership_total", "riders", synonyms=("乗車人数合計",), members=("ticket", ("総数",))),

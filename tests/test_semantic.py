@@ -60,3 +60,18 @@ def test_member_filtered_metrics_reproduce_annual_tram(spark, sf_small):
     via_model = semantic.metric_query(spark, sf_small, semantic.MODEL, "tram", ["muni_code", "fiscal_year"],
                                       metrics=["tram_ridership_total", "tram_revenue_total"])
     assert sorted(tuple(r) for r in via_model.collect()) == sorted(tuple(r) for r in tram_annual(spark, sf_small).collect())
+
+
+def test_logical_view_carries_descriptions(spark, sf_small):
+    fields = {f.name: f.metadata for f in semantic.logical_tram(spark, sf_small).schema.fields}
+    assert "総数" in fields["ticket"]["comment"] and fields["riders"]["comment"].startswith("Tram riders")
+
+
+def test_rollup_gives_both_grains(spark, sf_small):
+    from civicstat.plans import dashboard
+
+    rolled = dashboard.fires_rollup(spark, sf_small).collect()
+    totals = {(r.muni_code, r.year): (r.fires, r.damage) for r in rolled if r.kind is None}
+    by_year = {(r.muni_code, r.year): (r.fires, r.damage) for r in dashboard.fires_by_year(spark, sf_small).collect()}
+    assert totals == by_year
+    assert any(r.kind is not None for r in rolled)

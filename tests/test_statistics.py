@@ -21,6 +21,7 @@ CASES = [
     (dashboard.airport_by_year, dashboard.AIRPORT_BY_YEAR_SQL),
     (dashboard.fires_by_year, dashboard.FIRES_BY_YEAR_SQL),
     (dashboard.fires_by_kind, dashboard.FIRES_BY_KIND_SQL),
+    (dashboard.fires_rollup, dashboard.FIRES_ROLLUP_SQL),
     (dashboard.accidents_by_year, dashboard.ACCIDENTS_BY_YEAR_SQL),
     (dashboard.museum_by_year, dashboard.MUSEUM_BY_YEAR_SQL),
     (dashboard.zoo_by_year, dashboard.ZOO_BY_YEAR_SQL),
