@@ -16,9 +16,35 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Settings for large clusters (tens of terabytes and up). Shuffles start wide
+# and AQE coalesces them to about the advisory size, so no partition
+# outgrows executor memory; skewed joins are split at run time; aggregated
+# series (municipalities x months) are broadcast only while under the
+# threshold; Arrow batches for the per-file helpers stay bounded in bytes.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app: str = "civicstat", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on the cluster the job was submitted to, with ``CLUSTER_SETTINGS`` applied."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "civicstat") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UI off, UTC timestamps."""
+    """A local session tuned for these jobs: AQE on, UI off, UTC timestamps."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
