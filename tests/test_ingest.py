@@ -313,3 +313,12 @@ def test_unparsable_file_fails_alone(spark, scratch_dir, monkeypatch):
     got = {r.resource_id: (r.status, r.message) for r in ingest.ingest_status(spark, scratch_dir).collect()}
     assert got["a"][0] == "ERROR" and "made-up parse failure" in got["a"][1]
     assert got["b"] == ("OK", "b.csv")
+
+
+def test_positions_are_consecutive_in_order(spark):
+    from civicstat.operators.ordering import with_position
+
+    df = spark.range(0, 5000).selectExpr("id", "cast((id * 7919) % 5000 as long) AS k").repartition(7)
+    got = with_position(df, ["k"], partitions=5).collect()
+    assert sorted(r.position for r in got) == list(range(5000))
+    assert all(r.position == r.k for r in got)
