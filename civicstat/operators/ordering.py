@@ -8,8 +8,8 @@ count of rows in the partitions before it. Only the per-partition counts,
 one row per partition, are gathered and broadcast; the rows stay spread
 over all tasks and never leave the JVM.
 
-The sorted, tagged rows are checkpointed (to the session's shared
-checkpoint folder) before counts and indexes are read from them: range
+The sorted, tagged rows are written once as a table in the session's shared
+checkpoint folder before counts and indexes are read from them: range
 boundaries come from a sample of the input, so two evaluations of an
 unmaterialized plan could cut the partitions differently.
 """
@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicstat.session import checkpoint_root
+from civicstat.session import work_dir
+from civicstat.sources.tables import materialize
 
 _LOW_BITS = 33
 
@@ -33,14 +34,16 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position", p
     same on every run (and on a recomputed partition).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_row_id", _LOW_BITS).alias("_part"),
-        F.col("_row_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)).alias("_index"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
+            "*",
+            F.shiftright("_row_id", _LOW_BITS).alias("_part"),
+            F.col("_row_id").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)).alias("_index"),
+        ),
+        work_dir(spark, "positions"),
+    )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
