@@ -109,3 +109,18 @@ def test_replayed_and_interrupted_batches_converge(spark, scratch_dir):
     replace_keys(spark, second, keys(["a", "b"]), table, "file_name", 4, 1, schema, stages)
     rebuilt = sorted(tuple(r) for r in spark.read.parquet(table).filter("chunk_id IS NOT NULL").drop("bucket").collect())
     assert rebuilt == once
+
+
+def test_streamed_search_index_equals_batch_index(spark, sf_small, scratch_dir):
+    from civicstat.plans.documents import chunk_rows, index_chunks
+    from civicstat.streaming.chunk_index import refresh_search_index
+
+    streamed = refresh_search_index(spark, sf_small, os.path.join(scratch_dir, "idx"), file_glob="documents.parquet")
+    docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
+    batch = index_chunks(chunk_rows(docs, name_col="doc_id", text_col="text", keep=["lang", "source"]))
+    cols = ["chunk_id", "file_name", "chunk_index", "chunk_text", "lang", "source", "embedding"]
+
+    def rows(df):
+        return sorted((r[0], r[1], r[2], r[3], r[4], r[5], tuple(round(x, 6) for x in r[6])) for r in df.select(*cols).collect())
+
+    assert rows(streamed) == rows(batch)
