@@ -85,3 +85,9 @@ def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None)
     """Chunk table kept in step with the documents table read as a stream."""
     target = output or os.path.join(work_dir(spark, "chunk-index"), "chunks")
     return refresh_chunks(spark, data_dir, target, file_glob="documents.parquet")
+
+
+def refresh_document_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Searchable document index (chunks, lang, source, embedding) kept in step with the documents stream."""
+    target = output or os.path.join(work_dir(spark, "document-index"), "index")
+    return refresh_search_index(spark, data_dir, target, file_glob="documents.parquet")
