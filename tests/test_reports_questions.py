@@ -70,3 +70,8 @@ def test_automaton_tags_equal_join_tags(spark, sf_small):
     a = sorted(tuple(r) for r in questions.tag_with_automaton(qs, syn, terms).collect())
     b = sorted(tuple(r) for r in questions.tag(qs, syn, sorted({len(t) for t in terms})).collect())
     assert a == b and any(r[0] == 9002 for r in a)
+
+
+def test_outbox_matches_sql_on_odd_rows(spark, odd_dir, scratch_dir):
+    out = reports.report_outbox(spark, odd_dir, output=scratch_dir + "/outbox-odd")
+    assert_same_rows(out, odd_dir, reports.REPORT_OUTBOX_SQL)
