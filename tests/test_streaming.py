@@ -47,8 +47,6 @@ def test_restarts_and_replacements(spark, sf_small, scratch_dir):
 
 
 def test_streamed_ingest_equals_batch_ingest(spark, sf_small, scratch_dir):
-    from pyspark.sql import functions as F
-
     from civicstat.plans import ingest
     from civicstat.streaming import ingest_stream
 
@@ -77,8 +75,8 @@ def test_streamed_ingest_equals_batch_ingest(spark, sf_small, scratch_dir):
         assert a.columns == b.columns
         assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     catalog = spark.read.parquet(os.path.join(wh, "dataset_catalog"))
-    assert catalog.filter(F.col("ingest_status") == "NOT_RUN").count() >= 0
-    assert catalog.count() == ingest.dataset_catalog(spark, sf_small).count()
+    batch_catalog = ingest.dataset_catalog(spark, sf_small)
+    assert sorted(tuple(r) for r in catalog.collect()) == sorted(tuple(r) for r in batch_catalog.collect())
 
 
 def test_replayed_and_interrupted_batches_converge(spark, scratch_dir):
