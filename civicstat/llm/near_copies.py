@@ -11,7 +11,7 @@ Bands of eight coordinates are hashed to buckets; sets as similar as the
 threshold share a bucket but for about two pairs in ten million. Equal sets
 are merged beforehand. Within a bucket, documents are first compared with its
 smallest one; only members that this leaves in different groups are compared
-with each other, inside the join and on a 32-byte brief of the sketch, so
+with each other, inside the join and on a 128-byte brief of the sketch, so
 neither a large family of copies nor a crowd of mere relatives turns into all
 its pairs. Every pair that may reach the threshold is confirmed on the full
 sets of words before it links two documents.
@@ -45,8 +45,8 @@ SHINGLE_WORDS = 5
 MIN_SHARED, MIN_UNION = 85, 100  # a link needs 100 * shared >= 85 * union
 
 BANDS, BAND_ROWS = 48, 8
-BRIEF = 64  # further coordinates, kept as four bits each to estimate a similarity
-BINS = BANDS * BAND_ROWS + BRIEF
+BINS = BANDS * BAND_ROWS
+BRIEF = 256  # coordinates kept as four bits each to estimate a similarity
 SPLIT = 1024  # documents compared with one other in the same task
 
 SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, brief array<long>"
@@ -115,9 +115,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                     for salt in (1, 2)
                 ]
                 values = sketch(found, owner, n)
-                banded = values[:, : BANDS * BAND_ROWS].reshape(n, BANDS, BAND_ROWS)
+                banded = values.reshape(n, BANDS, BAND_ROWS)
                 keys = mix((banded * steps).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-                nibbles = (values[:, BANDS * BAND_ROWS :] & np.uint64(15)).reshape(n, BRIEF // 16, 16)
+                nibbles = (values[:, :BRIEF] & np.uint64(15)).reshape(n, BRIEF // 16, 16)
                 brief = (nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
