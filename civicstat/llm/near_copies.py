@@ -192,7 +192,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, min_shared: int, min_union: int
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (
-        wanted.join(texts, "id")
+        texts.join(wanted.hint("shuffle_merge"), "id")
         .repartition("a", "part")
         .sortWithinPartitions("a", "part", "role")
         .mapInArrow(compare, "a long, b long")
