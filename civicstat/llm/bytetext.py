@@ -83,6 +83,14 @@ class RangeHasher:
         """A 64-bit hash of each range; equal bytes give equal hashes wherever they stand."""
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))
 
+    def grams(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of one width, by their start."""
+        found = (self._sums[width:] - self._sums[:-width]) * self._inverses[: len(self._sums) - width]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        found ^= found >> np.uint64(32)
+        return found
+
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and row of all words (runs without white space) of a block."""
