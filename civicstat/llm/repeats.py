@@ -191,7 +191,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a doc_id is compared with nothing and stays whole, and rows that repeat a
     doc_id do not remove each other's text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below read one exchange of these texts, so they must stay the same plan.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     by_anchor = Window.partitionBy("anchor")
     shared = (
