@@ -54,7 +54,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher, length:
     rows = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], len(least)), offsets[rows + 1] - length + 1)
     whole = ends > starts
-    return least[starts[whole]], starts[whole], ends[whole], rows[whole]
+    # 48 bits tell anchors apart well enough, as the shards compare the bytes, and shuffle smaller.
+    return least[starts[whole]] >> np.uint64(16), starts[whole], ends[whole], rows[whole]
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -71,6 +72,15 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, doc_id long")
 
 
+def _whole_copies(known: DataFrame, length: int) -> DataFrame:
+    """(doc_id, 0, size) of the documents whose whole text an earlier one has; they need no search."""
+    prints = known.select("doc_id", F.sha2("text", 256).alias("print"), F.octet_length("text").alias("stop")).where(
+        F.col("stop") >= length
+    )
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    return prints.join(first, "print").where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "stop").distinct()
+
+
 def _shared_segments(marked: DataFrame, length: int) -> DataFrame:
     """Segments, with their bytes, whose anchors are listed in column ``anchors``."""
 
@@ -204,9 +214,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    marked = known.join(shared.hint("shuffle_merge"), "doc_id")
+    copies = _whole_copies(known, length)
+    marked = known.join(shared.join(copies, "doc_id", "left_anti").hint("shuffle_merge"), "doc_id")
     shards = _shared_segments(marked, length).repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "start")
-    spans = _spans_in_shards(shards, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = (
+        _spans_in_shards(shards, length)
+        .union(copies)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    )
     found = known.join(spans.hint("shuffle_merge"), "doc_id", "left").select("doc_id", "text", "spans")
     nothing = F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans")
     return found.union(texts.where("doc_id is null").select("doc_id", "text", nothing)).mapInArrow(_cut_spans, REMOVED)
