@@ -33,7 +33,7 @@ GRAM = 20
 SHARD_BYTES = 1 << 21  # different segments indexed together
 SEPARATOR = 255  # in no UTF-8 text
 
-SEGMENTS = "anchor long, doc_id long, start int, runs int, segment binary"
+SEGMENTS = "anchor long, doc_id long, start int, segment binary"
 REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
@@ -109,10 +109,9 @@ def _shared_segments(marked: DataFrame, length: int) -> DataFrame:
                             pa.array(anchor[some].view(np.int64)),
                             pa.array(ids[first + rows[some]], pa.int64()),
                             pa.array((starts[some] - offsets[rows[some]]).astype(np.int32)),
-                            pa.array((ends[some] - starts[some]).astype(np.int32)),
                             text,
                         ],
-                        names=["anchor", "doc_id", "start", "runs", "segment"],
+                        names=["anchor", "doc_id", "start", "segment"],
                     )
 
     return marked.select("doc_id", "text", "anchors").mapInArrow(cut, SEGMENTS)
@@ -201,12 +200,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a doc_id is compared with nothing and stays whole, and rows that repeat a
     doc_id do not remove each other's text.
     """
-    # Both joins below read one exchange of these texts, so they must stay the same plan.
+    # The joins below read one exchange of these texts, so they must stay the same plan.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     by_anchor = Window.partitionBy("anchor")
+    copies = _whole_copies(known, length)
+    originals = known.join(copies.select("doc_id").hint("shuffle_merge"), "doc_id", "left_anti")
     shared = (
-        _anchors(known, length)
+        _anchors(originals, length)
         .select(
             "anchor", "doc_id", F.min("doc_id").over(by_anchor).alias("low"), F.max("doc_id").over(by_anchor).alias("high")
         )
@@ -214,8 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    copies = _whole_copies(known, length)
-    marked = known.join(shared.join(copies, "doc_id", "left_anti").hint("shuffle_merge"), "doc_id")
+    marked = known.join(shared.hint("shuffle_merge"), "doc_id")
     shards = _shared_segments(marked, length).repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "start")
     spans = (
         _spans_in_shards(shards, length)
