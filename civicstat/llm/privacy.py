@@ -105,15 +105,22 @@ def revealing_terms(
     near (the text around it). A term needs ``min_texts`` different texts
     beside the value before it can be judged.
     """
-    beside = (
-        spans.select("print", "value", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(near), {_literal(TERM)}, 0)"))).alias("term"))
-        .groupBy("value", "term")
+    least_share = math.pow(2, -max_rest_bits)
+    near = F.expr(f"array_distinct(regexp_extract_all(lower(near), {_literal(TERM)}, 0))")
+    beside = stored(spans.select("print", "value", F.explode(near).alias("term")), "beside")
+    # A word beside many different values discloses none of them; its uses need no counting.
+    anywhere = beside.groupBy("term").agg(F.countDistinct("print").alias("anywhere"))
+    candidates = stored(
+        beside.groupBy("value", "term")
         .agg(F.countDistinct("print").alias("together"))
         .where(F.col("together") >= min_texts)
         .groupBy("term")
         .agg(F.max("together").alias("together"))
+        .join(anywhere, "term")
+        .where(F.col("together") >= least_share * F.col("anywhere"))
+        .drop("anywhere"),
+        "terms",
     )
-    candidates = stored(beside, "terms")
     words = F.expr(f"array_distinct(regexp_extract_all(lower(text), {_literal(TERM)}, 0))")
     used = stored(
         docs.where("doc_id is not null and text is not null")
@@ -125,7 +132,7 @@ def revealing_terms(
     telling = (
         used.groupBy("term", "together")
         .agg(F.countDistinct("print").alias("texts"))
-        .where(F.col("together") >= math.pow(2, -max_rest_bits) * F.col("texts"))
+        .where(F.col("together") >= least_share * F.col("texts"))
         .select("term")
     )
     return used.join(telling, "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
