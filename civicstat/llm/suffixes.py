@@ -122,7 +122,7 @@ def permuted_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     n = len(data)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    compared = (before <= 0) | (data[np.arange(n) - 1] != data[before - 1])
+    compared = (before <= 0) | (data[np.arange(n) - 1] != data[np.maximum(before, 1) - 1])
     compared[0] = True
     at = np.flatnonzero(compared)
     shared = np.zeros(n, np.int64)
