@@ -11,7 +11,7 @@ Bands of eight coordinates are hashed to buckets; sets as similar as the
 threshold share a bucket but for about two pairs in ten million. Equal sets
 are merged beforehand. Within a bucket, documents are first compared with its
 smallest one; only members that this leaves in different groups are compared
-with each other, inside the join and on a 128-byte brief of the sketch, so
+with each other, inside the join and on a 256-byte brief, so
 neither a large family of copies nor a crowd of mere relatives turns into all
 its pairs. Every pair that may reach the threshold is confirmed on the full
 sets of words before it links two documents.
@@ -47,9 +47,10 @@ MIN_SHARED, MIN_UNION = 85, 100  # a link needs 100 * shared >= 85 * union
 BANDS, BAND_ROWS = 48, 8
 BINS = BANDS * BAND_ROWS
 BRIEF = 256  # coordinates kept as four bits each to estimate a similarity
+PARITY_BITS = 1024  # each shingle flips one of these; sets that differ little differ in few
 SPLIT = 1024  # documents compared with one other in the same task
 
-SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, brief array<long>"
+SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, places array<long>, parity array<long>"
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +120,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                 keys = mix((banded * steps).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
                 nibbles = (values[:, :BRIEF] & np.uint64(15)).reshape(n, BRIEF // 16, 16)
                 brief = (nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
+                bits = owner * PARITY_BITS + (found % np.uint64(PARITY_BITS)).astype(np.int64)
+                flipped = np.bincount(bits, minlength=n * PARITY_BITS).astype(np.uint8) & np.uint8(1)
+                parity = np.packbits(flipped).reshape(n, PARITY_BITS // 8).view(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, n),
@@ -129,25 +133,34 @@ def sketches(docs: DataFrame) -> DataFrame:
                                 pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
                                 pa.array(np.ascontiguousarray(x).view(np.int64).ravel()),
                             )
-                            for x in (keys, brief)
+                            for x in (keys, brief, parity)
                         ],
                     ],
-                    names=["doc_id", "n_shingles", "print_a", "print_b", "bands", "brief"],
+                    names=["doc_id", "n_shingles", "print_a", "print_b", "bands", "places", "parity"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(reduce, SKETCH)
 
 
-def _may_reach(a: str, b: str, similarity: float) -> F.Column:
-    """Whether two briefs agree in as many places as sets of this similarity all but surely do."""
+def _may_reach(a: str, b: str, min_shared: int, min_union: int) -> F.Column:
+    """Whether the sets behind two briefs can be similar enough for a link.
+
+    The parities differ in at most as many bits as the sets in shingles, which
+    rules out most pairs of small sets for certain. For large sets, the sketch
+    places must agree as often as those of linked sets all but surely do.
+    """
+    similarity = min_shared / min_union
     agree = similarity + (1 - similarity) / 16
     least = math.floor(BRIEF * agree - 5 * math.sqrt(BRIEF * agree * (1 - agree)))
     differ = []
     for k in range(BRIEF // 16):
-        x = f"({a}[{k}] ^ {b}[{k}])"
+        x = f"({a}.places[{k}] ^ {b}.places[{k}])"
         pair = f"({x} | shiftrightunsigned({x}, 1))"
         differ.append(f"bit_count(({pair} | shiftrightunsigned({pair}, 2)) & {0x1111111111111111})")
-    return F.expr(f"{' + '.join(differ)} <= {BRIEF - least}")
+    odd = " + ".join(f"bit_count({a}.parity[{k}] ^ {b}.parity[{k}])" for k in range(PARITY_BITS // 64))
+    few = f"({odd}) * {min_union + min_shared} <= ({a}.n_shingles + {b}.n_shingles) * {min_union - min_shared}"
+    noisy = f"least({a}.n_shingles, {b}.n_shingles) < {BINS}"
+    return F.expr(f"{few} AND ({noisy} OR {' + '.join(differ)} <= {BRIEF - least})")
 
 
 def word_set(text: str | None) -> set[tuple[bytes, ...]]:
@@ -213,7 +226,7 @@ def near_copy_groups(docs: DataFrame, min_shared: int = MIN_SHARED, min_union: i
     classes = stored(
         marked.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*alike)
-        .agg(F.min(F.struct("doc_id", "bands", "brief")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "bands", "places", "parity")).alias("first"))
         .select(*alike, "first.*"),
         "classes",
     )
@@ -225,15 +238,14 @@ def near_copy_groups(docs: DataFrame, min_shared: int = MIN_SHARED, min_union: i
         .drop("last"),
         "buckets",
     )
-    similarity = min_shared / min_union
-    briefs = classes.select("doc_id", "brief")
+    briefs = classes.select("doc_id", F.struct("n_shingles", "places", "parity").alias("brief"))
     stars = stored(
         buckets.where("doc_id <> first")
         .select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
         .join(briefs.toDF("a", "brief_a"), "a")
         .join(briefs.toDF("b", "brief_b"), "b")
-        .where(_may_reach("brief_a", "brief_b", similarity))
+        .where(_may_reach("brief_a", "brief_b", min_shared, min_union))
         .select("a", "b"),
         "star-pairs",
     )
@@ -259,7 +271,7 @@ def near_copy_groups(docs: DataFrame, min_shared: int = MIN_SHARED, min_union: i
             (F.col("a.band") == F.col("b.band"))
             & (F.col("a.doc_id") < F.col("b.doc_id"))
             & (F.col("a.component") != F.col("b.component"))
-            & _may_reach("a.brief", "b.brief", similarity),
+            & _may_reach("a.brief", "b.brief", min_shared, min_union),
         )
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .distinct()
