@@ -1,59 +1,41 @@
 """Questions against the semantic model: field tagging and verified-question matching.
 
 ``tag_terms`` finds the model fields a question mentions through their
-synonyms. Each question is scanned once by an Aho-Corasick automaton of the
-configuration-sized synonym list, in time linear in its length; without the
-automaton library, substrings of the lengths the list uses are equi-joined
-to the broadcast synonym table instead. Either way no question is compared
-with every synonym. Where one match lies inside a longer one (件数 inside
-火災件数) only the longer is kept. A synonym that names several fields
-returns all of them.
+synonyms. Where one match lies inside a longer one only the longer is kept,
+and a synonym that names several fields returns all of them.
 
 ``match_verified`` pairs each question with the verified question whose
-character-bigram set is most similar (Jaccard), by joining bigrams, so only
-pairs sharing a bigram are ever counted.
+character-bigram set is most similar (Jaccard).
+
+Both lists are part of the library, not data, so every question is compared
+with them inside its own row by built-in array functions; nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.plans.semantic import MODEL, SemanticModel
 from civicstat.sources.tables import load
 
-# The model's verified questions: name, question in Japanese, question in
-# English, and the job of this library that answers it.
+# Questions this library answers: the job that answers it, and the question in
+# Japanese and in English, worded after the columns the job returns.
 VERIFIED_QUESTIONS = (
-    ("月次推計人口の推移", "月次推計人口の直近の推移を教えて",
-     "Show the recent trend of the monthly estimated population", "population_recent"),
-    ("市電年度別乗車人数と収入", "市電の年度別乗車人数と乗車料収入はどのくらいか",
-     "How many tram riders and how much fare revenue per fiscal year", "tram_annual"),
-    ("市電月次乗車人数推移", "市電の直近の月次乗車人数の推移を教えて",
-     "Show the recent monthly trend of tram riders", "tram_recent"),
-    ("火災件数年次推移", "火災件数の年次推移を教えて",
-     "Show the yearly trend of the number of fires", "fire_annual"),
-    ("博物館動植物園月次入館者数", "博物館と動植物園の月次入館者数を見せて",
-     "Show monthly visitors of the museum and the zoo", "venues_monthly"),
-    ("月次ごみ収集量推移", "月次ごみ収集量の推移を教えて",
-     "Show the trend of monthly collected waste", "waste_recent"),
-    ("有効求人倍率推移", "有効求人倍率の直近の推移を教えて",
-     "Show the recent trend of the job openings ratio", "job_ratio_recent"),
-    ("家計支出費目別年次", "費目別家計支出の年次推移を教えて",
-     "Show yearly household spending by category", "spend_by_category"),
-    ("人口と出生死亡の月次推移", "人口・出生数・死亡数の月次推移を一覧で見せて",
-     "List monthly population, births and deaths", "vital_monthly"),
-    ("市電と空港の月次輸送量比較", "市電の乗車人数と空港の乗降客数を月次で比較して",
-     "Compare monthly tram riders with airport passengers", "tram_vs_airport"),
-    ("火災件数と交通事故件数の年次比較", "火災件数と交通事故件数を年次で比較して",
-     "Compare yearly fires with traffic accidents", "fire_vs_accidents"),
-    ("人口とごみ収集量の年次推移", "人口とごみ収集量の関係を年次で見せて",
-     "Show population and collected waste by year", "population_vs_waste"),
-    ("市電定期定期外割合の年度推移", "市電の定期利用者と定期外利用者の割合はどう変化しているか",
-     "How does the share of season ticket tram riders change", "pass_share"),
-    ("博物館と動植物園の年度別入館者比較", "博物館と動植物園の年間入館者数を年度別に比較して",
-     "Compare yearly museum and zoo visitors by fiscal year", "venues_annual"),
+    ("pop_mean_by_year", "各年の平均人口は何人ですか", "What was the mean population in each year"),
+    ("births_deaths_by_year", "一年に何人生まれ、何人亡くなりましたか", "How many people were born and how many died each year"),
+    ("moves_by_year", "転入した人と転出した人は年に何人ですか", "How many people moved in and out each year"),
+    ("tram_annual", "路面電車には年度ごとに何人乗り、運賃はいくらでしたか", "How many people took the tram in a fiscal year and what did they pay"),
+    ("tram_recent", "この二年間、路面電車に毎月何人乗りましたか", "How many people took the tram in each of the last 24 months"),
+    ("pass_share", "路面電車の客のうち定期券の人は何割ですか", "What part of tram passengers travels on a season ticket"),
+    ("airport_by_year", "空港を使った人は年度ごとに何人ですか", "How many passengers used the airport in each fiscal year"),
+    ("tram_vs_airport", "路面電車と空港では、月にどちらの客が多いですか", "Are there more tram or more airport passengers in a month"),
+    ("fire_annual", "火事は年に何件あり、損害はいくらですか", "How many fires were there in a year and what did they cost"),
+    ("accidents_by_year", "交通事故の件数と死者、傷者は年に何人ですか", "How many road accidents, deaths and injuries were there each year"),
+    ("museum_by_year", "博物館には年度ごとに何人入りましたか", "How many people visited the museum in each fiscal year"),
+    ("zoo_by_year", "動物園には年度ごとに何人入りましたか", "How many people visited the zoo in each fiscal year"),
+    ("waste_by_year", "集めたごみは年度ごとに何トンですか", "How many tonnes of waste were collected in each fiscal year"),
+    ("spend_by_category", "家庭は何にいくら使っていますか", "What do households spend their money on"),
 )
 
 
@@ -75,127 +57,89 @@ def user_questions(conversations: DataFrame) -> DataFrame:
     return conversations.filter(F.col("role") == "user").select("conv_id", "turn", F.col("text").alias("question"))
 
 
-def _substrings(text: Column, lengths: list[int]) -> Column:
-    """array<struct<pos, len, piece>> of all substrings of the given lengths."""
-
-    def of_length(n: int) -> Column:
-        positions = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
-            F.array().cast("array<int>"))
-        return F.transform(positions, lambda p: F.struct(
-            p.alias("pos"), F.lit(n).alias("len"), F.substring(text, p, F.lit(n)).alias("piece")))
-
-    return F.flatten(F.array(*[of_length(n) for n in lengths]))
-
-
-def tag(questions: DataFrame, synonyms: DataFrame, lengths: list[int]) -> DataFrame:
-    """Fields each question mentions: conv_id, turn, term, field, start (1-based)."""
-    lowered = questions.select("conv_id", "turn", F.lower(F.col("question")).alias("q"))
-    pieces = lowered.select("conv_id", "turn", F.explode(_substrings(F.col("q"), lengths)).alias("s")).select(
-        "conv_id", "turn", F.col("s.pos").alias("start"), F.col("s.len").alias("len"), F.col("s.piece").alias("term")
-    )
-    terms = synonyms.select("term").distinct()
-    matches = pieces.join(F.broadcast(terms), "term")
-    w = Window.partitionBy("conv_id", "turn").orderBy(F.col("start").asc(), F.col("len").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    covered = F.max(F.col("start") + F.col("len") - 1).over(w)
-    outer = matches.withColumn("covered_to", covered).filter(
-        F.col("covered_to").isNull() | (F.col("covered_to") < F.col("start") + F.col("len") - 1)
-    )
-    return outer.join(F.broadcast(synonyms), "term").select("conv_id", "turn", "term", "field", "start")
-
-
-def outermost_matches(text: str, automaton) -> list[tuple[int, str]]:
-    """(1-based start, term) of every term occurrence not inside a longer or earlier-starting one."""
-    found = sorted(((end - len(term) + 2, term) for end, term in automaton.iter(text)),
-                   key=lambda m: (m[0], -len(m[1])))
-    kept, reach = [], 0
-    for start, term in found:
-        stop = start + len(term) - 1
-        if stop > reach:
-            kept.append((start, term))
-        reach = max(reach, stop)
-    return kept
+def _text_array(values: list[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values])
 
 
-def tag_with_automaton(questions: DataFrame, synonyms: DataFrame, terms: list[str]) -> DataFrame:
-    """The same tags as ``tag``, found per question with an Aho-Corasick automaton.
+def tag(questions: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Fields each question mentions: conv_id, turn, term, field, start (1-based).
 
-    Work per question is linear in its length, instead of one row per
-    substring; the automaton is built once per Arrow batch from the
-    configuration-sized term list.
+    The list of terms is part of the model, so each question is searched
+    inside its own row; equal keys never mix two questions.
     """
-    import ahocorasick
-
-    chosen = sorted(set(terms))
-
-    @F.pandas_udf("array<struct<start:int,term:string>>")
-    def find(texts: pd.Series) -> pd.Series:
-        automaton = ahocorasick.Automaton()
-        for t in chosen:
-            automaton.add_word(t, t)
-        automaton.make_automaton()
-        return pd.Series([[{"start": s, "term": t} for s, t in outermost_matches(x, automaton)]
-                          if isinstance(x, str) else [] for x in texts])
-
-    lowered = questions.select("conv_id", "turn", F.lower(F.col("question")).alias("q"))
-    hits = lowered.select("conv_id", "turn", F.explode(find("q")).alias("m")).select(
-        "conv_id", "turn", F.col("m.term").alias("term"), F.col("m.start").alias("start"))
-    return hits.join(F.broadcast(synonyms), "term").select("conv_id", "turn", "term", "field", "start")
-
-
-def _has_automaton() -> bool:
-    import importlib.util
-
-    return importlib.util.find_spec("ahocorasick") is not None
+    terms = sorted(r.term for r in synonyms.select("term").distinct().collect())
+    q = F.lower(F.col("question"))
+
+    def places(term: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(q) - F.length(term) + 1)
+        hits = F.filter(starts, lambda p: F.substring(q, p, F.length(term)) == term)
+        return F.transform(hits, lambda p: F.struct(p.alias("start"), (-F.length(term)).alias("less"), term.alias("term")))
+
+    mentioned = F.filter(_text_array(terms), lambda t: F.contains(q, t))
+    found = questions.select("conv_id", "turn", F.array_sort(F.flatten(F.transform(mentioned, places))).alias("found"))
+    # A match inside an earlier or longer one is dropped.
+    outer = F.filter(
+        "found",
+        lambda m: ~F.exists(
+            "found",
+            lambda o: (o != m) & (o["start"] <= m["start"]) & (o["start"] - o["less"] >= m["start"] - m["less"]),
+        ),
+    )
+    rows = found.select("conv_id", "turn", F.explode(outer).alias("m"))
+    return rows.select("conv_id", "turn", F.col("m.term").alias("term"), F.col("m.start").alias("start")).join(
+        F.broadcast(synonyms), "term"
+    ).select("conv_id", "turn", "term", "field", "start")
 
 
 def tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each user question with the model fields its text mentions."""
-    synonyms = synonym_table(spark)
-    terms = [r.term for r in synonyms.select("term").distinct().collect()]
-    questions = user_questions(load(spark, data_dir, "conversations"))
-    if _has_automaton():
-        return tag_with_automaton(questions, synonyms, terms)
-    return tag(questions, synonyms, sorted({len(t) for t in terms}))
+    return tag(user_questions(load(spark, data_dir, "conversations")), synonym_table(spark))
 
 
 def verified_table(spark: SparkSession) -> DataFrame:
     """The verified questions in both languages: name, job, lang, question."""
-    rows = []
-    for name, ja, en, job in VERIFIED_QUESTIONS:
-        rows.append((name, job, "ja", ja))
-        rows.append((name, job, "en", en))
+    rows = [(job, job, lang, text) for job, ja, en in VERIFIED_QUESTIONS for lang, text in (("ja", ja), ("en", en))]
     return spark.createDataFrame(rows, "name string, job string, lang string, question string")
 
 
-def _bigrams(df: DataFrame, keys: list[str], text: str) -> DataFrame:
-    norm = F.regexp_replace(F.lower(F.col(text)), r"\s+", " ")
-    positions = F.when(F.length(norm) >= 2, F.sequence(F.lit(1), F.length(norm) - 1)).otherwise(F.array().cast("array<int>"))
-    grams = df.select(*keys, F.explode(F.transform(positions, lambda p: F.substring(norm, p, 2))).alias("gram"))
-    return grams.distinct()
+def _bigrams(text: Column) -> Column:
+    """Distinct pairs of neighbouring characters; none for a text of fewer than two."""
+    norm = F.regexp_replace(F.lower(text), r"\s+", " ")
+    starts = F.when(F.length(norm) >= 2, F.sequence(F.lit(1), F.length(norm) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda p: F.substring(norm, p, 2)))
 
 
 def match(questions: DataFrame, verified: DataFrame) -> DataFrame:
-    """Each question's most similar verified question by bigram Jaccard (ties by name).
+    """Each question's most similar verified question by bigram Jaccard (ties by name, then language).
 
-    Questions sharing no bigram with any verified question keep NULL match.
+    The few verified questions are compared inside each question's own row.
+    Questions sharing no bigram with any of them keep a NULL match.
     """
-    qkeys = ["conv_id", "turn"]
-    qg = _bigrams(questions, qkeys, "question")
-    vg = _bigrams(verified, ["name", "lang"], "question")
-    q_size = qg.groupBy(*qkeys).agg(F.count(F.lit(1)).alias("q_n"))
-    v_size = vg.groupBy("name", "lang").agg(F.count(F.lit(1)).alias("v_n"))
-    shared = qg.join(F.broadcast(vg), "gram").groupBy(*qkeys, "name", "lang").agg(F.count(F.lit(1)).alias("shared"))
-    scored = shared.join(q_size, qkeys).join(F.broadcast(v_size), ["name", "lang"]).withColumn(
-        "similarity", F.col("shared") / (F.col("q_n") + F.col("v_n") - F.col("shared"))
-    )
-    w = Window.partitionBy(*qkeys).orderBy(F.col("similarity").desc(), F.col("name").asc(), F.col("lang").asc())
-    best = scored.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
-    best = best.join(F.broadcast(verified.select("name", "lang", "job", F.col("question").alias("verified_question"))),
-                     ["name", "lang"])
-    return questions.join(best, qkeys, "left").select(
-        *qkeys, "question", F.col("name").alias("verified_name"), "verified_question", "job", "similarity"
+    known = [
+        F.struct(F.lit(r.name).alias("name"), F.lit(r.lang).alias("lang"), F.lit(r.job).alias("job"),
+                 F.lit(r.question).alias("question"), _text_array(r.grams).alias("grams"))
+        for r in verified.select("*", _bigrams(F.col("question")).alias("grams")).orderBy("name", "lang").collect()
+    ]
+
+    def score(v: Column) -> Column:
+        shared = F.size(F.array_intersect(F.col("grams"), v["grams"]))
+        return shared / F.greatest(F.size("grams") + F.size(v["grams"]) - shared, F.lit(1))
+
+    scored = F.transform(F.array(*known), lambda v: F.struct(
+        score(v).alias("similarity"), v["name"].alias("name"), v["question"].alias("question"), v["job"].alias("job")))
+    best = F.reduce(
+        F.slice("scored", 2, len(known)), F.col("scored")[0],
+        lambda a, b: F.when(b["similarity"] > a["similarity"], b).otherwise(a))
+    found = (
+        questions.withColumn("grams", F.coalesce(_bigrams(F.col("question")), F.array().cast("array<string>")))
+        .withColumn("scored", scored)
+        .withColumn("best", best)
+        .withColumn("best", F.when(F.col("best.similarity") > 0, F.col("best")))
     )
+    return found.select(
+        "conv_id", "turn", "question", F.col("best.name").alias("verified_name"),
+        F.col("best.question").alias("verified_question"), F.col("best.job").alias("job"),
+        F.col("best.similarity").alias("similarity"))
 
 
 def match_verified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,121 +113,121 @@ class SemanticModel:
 
 def _period(year_col: str, year_syn: tuple[str, ...]) -> tuple[Dimension, ...]:
     return (
-        Dimension("muni_code", "muni_code", synonyms=("自治体コード",)),
-        Dimension("muni_name", "muni_name", synonyms=("自治体名",)),
+        Dimension("muni_code", "muni_code", synonyms=("全国地方公共団体コード", "municipality code")),
+        Dimension("muni_name", "muni_name", synonyms=("地方公共団体名", "municipality")),
         Dimension(year_col, year_col, synonyms=year_syn),
-        Dimension("month", "year_month", synonyms=("月", "月次")),
+        Dimension("month", "year_month", synonyms=("月次", "month", "monthly")),
     )
 
 
-CAL_YEAR = ("年", "年次")
-FISCAL_YEAR = ("年度", "年")
+CAL_YEAR = ("年次", "calendar year")
+FISCAL_YEAR = ("年度", "fiscal year")
 
-# The statistical tables as the model describes them. Synonyms are the words
-# questions use for a field, as the published model lists them.
+# The statistical tables as the model describes them. Synonyms are the published
+# column headers and member names, and English words for the same things.
 MODEL = SemanticModel(
     tables={
         "pop": LogicalTable(
             "pop", "pop_monthly",
             _period("cal_year", CAL_YEAR) + (
-                Dimension("sex", "sex", True, ("性別", "男女"), "総数", ("男", "女")),
+                Dimension("sex", "sex", True, ("性別", "men and women"), "総数", ("男", "女")),
             ),
-            (Fact("population", "persons", synonyms=("人口", "推計人口", "住民数")),),
-            (Metric("total_population", "population", synonyms=("推計総人口", "総人口"), members=("sex", ("総数",))),),
+            (Fact("population", "persons", synonyms=("人口", "residents", "inhabitants")),),
+            (Metric("total_population", "population", synonyms=("all residents",), members=("sex", ("総数",))),),
         ),
         "vital": LogicalTable(
             "vital", "vital_monthly",
             _period("cal_year", CAL_YEAR) + (
-                Dimension("kind", "kind", True, ("種別", "区分")),
+                Dimension("kind", "kind", True, ("種別", "kind of event")),
                 Dimension("sex", "sex", True, ("性別",), "総数", ("男", "女")),
             ),
-            (Fact("people", "persons", synonyms=("自然動態", "出生死亡数", "転入転出数", "件数", "婚姻離婚件数")),),
+            (Fact("people", "persons", synonyms=("出生", "死亡", "転入", "転出", "婚姻", "離婚", "births", "deaths")),),
         ),
         "tram": LogicalTable(
             "tram", "tram_monthly",
             _period("fiscal_year", FISCAL_YEAR) + (
-                Dimension("ticket", "ticket_type", True, ("定期区分", "乗車種別", "総数定期定期外"), "総数", ("定期", "定期外"),
+                Dimension("ticket", "ticket_type", True, ("定期", "定期外", "season ticket"), "総数", ("定期", "定期外"),
                           description="Ticket type: 総数 is the stored total of 定期 (season) and 定期外 (other)"),
             ),
             (
-                Fact("riders", "riders", synonyms=("乗車人数", "乗客数", "市電利用者"),
+                Fact("riders", "riders", synonyms=("乗車人数", "tram passengers"),
                      description="Tram riders (persons); sum the total member, never total and parts together"),
-                Fact("revenue", "fare_revenue_yen", synonyms=("乗車料収入", "収入", "運賃収入"),
+                Fact("revenue", "fare_revenue_yen", synonyms=("乗車料収入", "fares"),
                      description="Fare revenue (yen)"),
             ),
             (
-                Metric("tram_ridership_total", "riders", synonyms=("乗車人数合計",), members=("ticket", ("総数",))),
-                Metric("tram_revenue_total", "revenue", synonyms=("乗車料収入合計",), members=("ticket", ("総数",))),
+                Metric("tram_ridership_total", "riders", synonyms=("all tram passengers",), members=("ticket", ("総数",))),
+                Metric("tram_revenue_total", "revenue", synonyms=("all fares",), members=("ticket", ("総数",))),
             ),
         ),
         "airport": LogicalTable(
             "airport", "airport_monthly",
             _period("fiscal_year", FISCAL_YEAR) + (
-                Dimension("direction", "board_alight", True, ("乗降区分", "乗客降客")),
+                Dimension("direction", "board_alight", True, ("乗客", "降客", "boarding")),
             ),
-            (Fact("passengers", "persons", synonyms=("乗降客数", "旅客数", "空港利用者")),),
+            (Fact("passengers", "persons", synonyms=("空港の人数", "air passengers")),),
         ),
         "waste": LogicalTable(
             "waste", "waste_monthly",
             _period("fiscal_year", FISCAL_YEAR) + (
-                Dimension("flow", "waste_flow", True, ("処理区分", "収集搬入処理区分")),
-                Dimension("kind", "kind", True, ("種別", "ごみ種別")),
+                Dimension("flow", "waste_flow", True, ("収集および搬入量", "処理量")),
+                Dimension("kind", "kind", True, ("種別", "kind of waste")),
             ),
-            (Fact("tonnes", "tonnes", whole=False, synonyms=("ごみ量", "廃棄物量", "ごみ収集量", "ごみ処理量")),),
+            (Fact("tonnes", "tonnes", whole=False, synonyms=("ごみの数量", "garbage", "waste")),),
         ),
         "fire": LogicalTable(
             "fire", "fire_monthly",
-            _period("cal_year", CAL_YEAR) + (Dimension("kind", "kind", True, ("種別", "火災種別")),),
+            _period("cal_year", CAL_YEAR) + (Dimension("kind", "kind", True, ("種別", "kind of fire")),),
             (
-                Fact("fires", "fire_count", synonyms=("火災件数", "火災発生件数", "火事件数")),
-                Fact("damage", "damage_yen", synonyms=("損害額", "火災損害", "被害額")),
-                Fact("burnt_area", "burnt_area", whole=False, synonyms=("焼損面積",)),
+                Fact("fires", "fire_count", synonyms=("件数", "火事の件数")),
+                Fact("damage", "damage_yen", synonyms=("損害額", "fire damage")),
+                Fact("burnt_area", "burnt_area", whole=False, synonyms=("焼損面積", "area burnt")),
             ),
             (
-                Metric("fire_incidents_total", "fires", synonyms=("火災件数", "火事件数", "火災発生件数")),
-                Metric("fire_damage_yen", "damage", synonyms=("火災損害額", "火災被害額", "損害額")),
+                Metric("fire_incidents_total", "fires", synonyms=("number of fires",)),
+                Metric("fire_damage_yen", "damage", synonyms=("cost of fires",)),
             ),
         ),
         "accidents": LogicalTable(
             "accidents", "accidents_monthly",
             _period("cal_year", CAL_YEAR) + (
-                Dimension("precinct", "precinct", True, ("管轄", "警察署", "管轄警察署")),
-                Dimension("statistic", "accident_stat", True, ("統計区分", "件数死者傷者区分")),
+                Dimension("precinct", "precinct", True, ("管轄", "police station")),
+                Dimension("statistic", "accident_stat", True, ("死者", "傷者", "killed", "injured")),
             ),
-            (Fact("value", "stat_value", synonyms=("交通事故件数", "事故件数", "死傷者数", "件数")),),
+            (Fact("value", "stat_value", synonyms=("件数", "事故の件数", "road accidents")),),
         ),
         "museum": LogicalTable(
             "museum", "museum_monthly",
             _period("fiscal_year", FISCAL_YEAR) + (
-                Dimension("exhibit_class", "exhibit_class", True, ("分類", "展示区分")),
-                Dimension("visitor_age", "visitor_age", True, ("入館者区分", "大人小中学生")),
+                Dimension("exhibit_class", "exhibit_class", True, ("分類", "kind of exhibition")),
+                Dimension("visitor_age", "visitor_age", True, ("大人", "小中学生", "adults", "pupils")),
             ),
-            (Fact("visitors", "persons", synonyms=("博物館入館者数", "博物館来館者", "博物館利用者")),),
-            (Metric("museum_visitors_total", "visitors", synonyms=("博物館入館者数合計",)),),
+            (Fact("visitors", "persons", synonyms=("博物館の人数", "museum visitors")),),
+            (Metric("museum_visitors_total", "visitors", synonyms=("all museum visitors",)),),
             primary_key=("muni_code", "fiscal_year", "year_month", "exhibit_class", "visitor_age"),
         ),
         "zoo": LogicalTable(
             "zoo", "zoo_monthly",
             _period("fiscal_year", FISCAL_YEAR),
             (
-                Fact("open_days", "open_days", synonyms=("開園日数",)),
-                Fact("visitors", "visitors", synonyms=("動植物園入園者数", "動植物園来園者", "zoo入園者")),
+                Fact("open_days", "open_days", synonyms=("開園日数", "days open")),
+                Fact("visitors", "visitors", synonyms=("入園者総数", "zoo visitors")),
                 Fact("daily_average", "visitors_per_day", whole=False, default_agg="avg",
-                     synonyms=("1日平均入園者", "日平均来園者")),
+                     synonyms=("1日平均入園者", "visitors per day")),
             ),
             (
-                Metric("visitors", "visitors", synonyms=("動植物園入園者", "動物園来場者", "動植物園利用者")),
-                Metric("open_days", "open_days", synonyms=("開園日数",)),
+                Metric("visitors", "visitors", synonyms=("all zoo visitors",)),
+                Metric("open_days", "open_days", synonyms=("all days open",)),
             ),
             primary_key=("muni_code", "fiscal_year", "year_month"),
         ),
         "spend": LogicalTable(
             "spend", "spend_monthly",
             _period("cal_year", CAL_YEAR) + (
-                Dimension("major_item", "major_item", True, ("大項目", "支出大分類", "費目大項目")),
-                Dimension("minor_item", "minor_item", True, ("中項目", "支出中分類", "費目中項目")),
+                Dimension("major_item", "major_item", True, ("大項目", "spending category")),
+                Dimension("minor_item", "minor_item", True, ("中項目", "spending item")),
             ),
-            (Fact("yen", "spend_yen", synonyms=("支出", "家計支出", "消費支出")),),
+            (Fact("yen", "spend_yen", synonyms=("支出", "household spending")),),
         ),
     },
     relationships=(

@@ -2,7 +2,7 @@
 
 Jobs that persist intermediate tables or streaming progress write under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-absent (a local run or a test) is a fresh local folder chosen and recorded in
+absent in a local run or a test is a fresh local folder chosen and recorded in
 the session, so every later job of that session shares it.
 """
 
@@ -66,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="civicstat-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():

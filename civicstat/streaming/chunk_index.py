@@ -42,13 +42,13 @@ def refresh_chunks(
     progress = checkpoint or table_path + "_checkpoint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.groupBy("doc_id").agg(F.max("text").alias("text"))
+        docs = batch.groupBy("doc_id").agg(F.max_by("text", F.struct("arrived", "text")).alias("text"))
         chunks = chunk_rows(docs, name_col="doc_id", text_col="text")
         keys = docs.select(F.col("doc_id").cast("string").alias("file_name"))
         replace_keys(spark, chunks, keys, table_path, "file_name", buckets, batch_id, CHUNK_SCHEMA,
                      os.path.join(progress, "staging"))
 
-    run_available(spark, source_dir, file_glob, progress, apply, max_files_per_trigger)
+    run_available(spark, source_dir, file_glob, progress, apply, max_files_per_trigger, arrived="arrived")
     return read_chunks(spark, table_path)
 
 
@@ -68,7 +68,7 @@ def refresh_search_index(
     progress = checkpoint or table_path + "_checkpoint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.groupBy("doc_id").agg(F.max_by(F.struct("text", "lang", "source"), F.col("text")).alias("d")).select(
+        docs = batch.groupBy("doc_id").agg(F.max_by(F.struct("text", "lang", "source"), F.struct("arrived", "text")).alias("d")).select(
             "doc_id", "d.text", "d.lang", "d.source")
         chunks = chunk_rows(docs, name_col="doc_id", text_col="text", keep=["lang", "source"])
         rows = chunks.withColumn("embedding", embed_text(F.col("chunk_text")))
@@ -76,7 +76,7 @@ def refresh_search_index(
         replace_keys(spark, rows, keys, table_path, "file_name", buckets, batch_id, INDEX_SCHEMA,
                      os.path.join(progress, "staging"))
 
-    run_available(spark, source_dir, file_glob, progress, apply)
+    run_available(spark, source_dir, file_glob, progress, apply, arrived="arrived")
     stored = current_rows(spark, table_path, INDEX_SCHEMA + f", {BUCKET} int")
     return stored.filter(F.col("chunk_id").isNotNull()).drop(BUCKET)
 

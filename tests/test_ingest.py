@@ -322,3 +322,11 @@ def test_positions_are_consecutive_in_order(spark):
     got = with_position(df, ["k"], partitions=5).collect()
     assert sorted(r.position for r in got) == list(range(5000))
     assert all(r.position == r.k for r in got)
+
+
+def test_column_names_differ_without_regard_to_case():
+    from civicstat.plans.ingest import _unique_names
+
+    for header in (["A", "a"], ["a", "a", "a_2"], ["", "column_1", ""], ["x", "X", "x_2", "X_2"]):
+        names = _unique_names(header)
+        assert len({n.lower() for n in names}) == len(header) and names[0] == (header[0] or names[0])

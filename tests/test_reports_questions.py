@@ -26,16 +26,15 @@ def test_outbox_escapes_and_filters(spark):
 def test_tagging_keeps_longest_match_and_all_fields(spark):
     # Made-up questions.
     qs = spark.createDataFrame([
-        (1, 0, "火災件数と交通事故件数を年次で比較して"),
-        (2, 0, "Show tram riders and revenue"),
+        (1, 0, "火事の件数と事故の件数を比較して"),
+        (2, 0, "Show tram passengers and fares"),
         (3, 0, "件数を教えて"),
     ], "conv_id long, turn long, question string")
     syn = questions.synonym_table(spark)
-    lengths = sorted({len(r.term) for r in syn.select("term").distinct().collect()})
-    got = questions.tag(qs, syn, lengths).collect()
+    got = questions.tag(qs, syn).collect()
     q1 = {(r.term, r.field) for r in got if r.conv_id == 1}
-    assert ("火災件数", "fire.fires") in q1
-    assert ("交通事故件数", "accidents.value") in q1
+    assert ("火事の件数", "fire.fires") in q1
+    assert ("事故の件数", "accidents.value") in q1
     assert not any(t == "件数" for t, _ in q1)
     q2 = {r.field for r in got if r.conv_id == 2}
     assert {"tram.riders", "tram.revenue"} <= q2
@@ -46,8 +45,8 @@ def test_tagging_keeps_longest_match_and_all_fields(spark):
 def test_matching_prefers_the_closest_verified_question(spark):
     # Made-up questions.
     qs = spark.createDataFrame([
-        (1, 0, "市電の月次乗車人数の推移を教えて"),
-        (2, 0, "Compare the monthly tram riders with airport passengers"),
+        (1, 0, "この二年間、毎月何人が路面電車に乗りましたか"),
+        (2, 0, "In a month, are there more tram than airport passengers"),
         (3, 0, "zzzz"),
     ], "conv_id long, turn long, question string")
     got = {r.conv_id: r for r in questions.match(qs, questions.verified_table(spark)).collect()}
@@ -56,20 +55,14 @@ def test_matching_prefers_the_closest_verified_question(spark):
     assert got[3].verified_name is None
 
 
-def test_automaton_tags_equal_join_tags(spark, sf_small):
-    # Made-up questions mixed with the sample conversations.
-    extra = spark.createDataFrame([
-        (9001, 0, "火災件数と交通事故件数を年次で比較して"),
-        (9002, 0, "件数と火災件数、ごみ収集量とごみ量"),
-        (9003, 0, "Show tram riders, revenue and fires"),
-    ], "conv_id long, turn long, question string")
-    conv = spark.read.parquet(f"{sf_small}/conversations.parquet")
-    qs = questions.user_questions(conv).unionByName(extra)
-    syn = questions.synonym_table(spark)
-    terms = [r.term for r in syn.select("term").distinct().collect()]
-    a = sorted(tuple(r) for r in questions.tag_with_automaton(qs, syn, terms).collect())
-    b = sorted(tuple(r) for r in questions.tag(qs, syn, sorted({len(t) for t in terms})).collect())
-    assert a == b and any(r[0] == 9002 for r in a)
+def test_questions_that_share_a_key_stay_apart(spark):
+    # Made-up questions.
+    qs = spark.createDataFrame(
+        [(1, 0, "How many road accidents, deaths and injuries were there"), (1, 0, "What do households spend"), (1, 1, None)],
+        "conv_id long, turn long, question string")
+    got = {r.question: r.job for r in questions.match(qs, questions.verified_table(spark)).collect()}
+    assert got == {qs.collect()[0].question: "accidents_by_year", "What do households spend": "spend_by_category", None: None}
+
 
 
 def test_outbox_matches_sql_on_odd_rows(spark, odd_dir, scratch_dir):

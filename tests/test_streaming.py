@@ -122,3 +122,19 @@ def test_streamed_search_index_equals_batch_index(spark, sf_small, scratch_dir):
         return sorted((r[0], r[1], r[2], r[3], r[4], r[5], tuple(round(x, 6) for x in r[6])) for r in df.select(*cols).collect())
 
     assert rows(streamed) == rows(batch)
+
+
+def test_documents_in_several_files_and_the_later_version_wins(spark, scratch_dir):
+    # Made-up documents; the later version sorts before the earlier one.
+    import os
+    import time
+
+    from civicstat.streaming.chunk_index import refresh_index
+
+    table = os.path.join(scratch_dir, "documents.parquet")
+    for text in ("z" * 60, "a" * 60):
+        spark.createDataFrame([(1, text, "en", "s")], "doc_id long, text string, lang string, source string").coalesce(
+            1).write.mode("append").parquet(table)
+        time.sleep(1.1)
+    found = refresh_index(spark, scratch_dir, output=os.path.join(scratch_dir, "chunks")).collect()
+    assert [r.chunk_text for r in found] == ["a" * 60]
