@@ -29,6 +29,7 @@ PASS, NON_PASS = "定期", "定期外"
 FIRE_KINDS_SHOWN = ("建物", "車両", "林野", "その他")
 ACCIDENTS, DEATHS, INJURIES = "件数", "死者", "傷者"
 COLLECTED = "収集および搬入量"
+JOB_RATIO, PLACEMENT_RATE, FILL_RATE = "有効求人倍率", "就職率", "充足率"
 
 
 def _range(spark: SparkSession, data_dir: str, table: str, year_col: str, start: str, end: str) -> DataFrame:
@@ -226,6 +227,59 @@ def waste_top_kinds(
     )
 
 
+def job_ratio_monthly(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Job-openings ratio per municipality and month within a fiscal-year range.
+
+    Repeated and revised figures of a month are averaged.
+    """
+    df = _range(spark, data_dir, "jobs_monthly", "fiscal_year", start, end).filter(member_is("kind", JOB_RATIO))
+    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
+        F.avg(parse_decimal("ratio")).cast("double").alias("ratio")
+    )
+
+
+def job_ratio_recent(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
+    """The latest ``n`` monthly job-openings ratios of each municipality."""
+    monthly = job_ratio_monthly(spark, data_dir, "0000", "9999")
+    w = Window.partitionBy("muni_code").orderBy(F.col("month").desc(), F.col("fiscal_year").desc())
+    return (
+        monthly.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("muni_code", "rank", "fiscal_year", "month", "ratio")
+    )
+
+
+def placement_fill_rates(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Placement and fill rates side by side per municipality and month."""
+    df = _range(spark, data_dir, "jobs_monthly", "fiscal_year", start, end).filter(member_is("kind", PLACEMENT_RATE, FILL_RATE))
+    value = parse_decimal("ratio")
+    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
+        F.avg(F.when(member_is("kind", PLACEMENT_RATE), value)).cast("double").alias("placement_rate"),
+        F.avg(F.when(member_is("kind", FILL_RATE), value)).cast("double").alias("fill_rate"),
+    )
+
+
+def water_by_purpose(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Water volume per municipality, fiscal year and purpose."""
+    df = _range(spark, data_dir, "water_yearly", "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year", strip_ws("purpose").alias("purpose")).agg(
+        F.sum(parse_long("volume_m3")).alias("volume_m3"),
+        F.sum(parse_long("connections")).alias("connections"),
+    )
+
+
+def water_by_year(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Total water volume per municipality and fiscal year, all purposes."""
+    df = _range(spark, data_dir, "water_yearly", "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("volume_m3")).alias("volume_m3"))
+
+
+def art_by_year(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Art museum visitors per municipality and fiscal year."""
+    df = _range(spark, data_dir, "art_monthly", "fiscal_year", start, end)
+    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("visitors")).alias("visitors"))
+
+
 # DuckDB statements of each job's result, over tables registered under their names,
 # for the default range 2015-2021. Tests compare each job with its statement.
 _L, _D, _M, _T = long_sql, decimal_sql, member_sql, trim_sql
@@ -332,66 +386,6 @@ top AS (
 SELECT y.muni_code, y.fiscal_year, y.kind, CAST(y.tonnes AS DOUBLE) AS tonnes
 FROM y JOIN top USING (muni_code, kind)"""
 
-
-# ---------------------------------------------------------------------------
-# Series whose tables take DataFrames in the published shape:
-#   jobs:  muni_code, fiscal_year, year_month, kind (有効求人倍率 / 就職率 / 充足率), ratio
-#   water: muni_code, fiscal_year, purpose, connections, volume_m3
-#   art:   muni_code, fiscal_year, year_month, visitors
-# All columns are text, as loaded.
-
-JOB_RATIO, PLACEMENT_RATE, FILL_RATE = "有効求人倍率", "就職率", "充足率"
-
-
-def job_ratio_monthly(jobs: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Job-openings ratio per municipality and month within a fiscal-year range."""
-    df = year_range(jobs, "fiscal_year", start, end).filter(member_is("kind", JOB_RATIO))
-    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
-        F.max(parse_decimal("ratio")).cast("double").alias("ratio")
-    )
-
-
-def job_ratio_recent(jobs: DataFrame, n: int = 24) -> DataFrame:
-    """The latest ``n`` monthly job-openings ratios of each municipality."""
-    monthly = job_ratio_monthly(jobs, "0000", "9999")
-    w = Window.partitionBy("muni_code").orderBy(F.col("month").desc(), F.col("fiscal_year").desc())
-    return (
-        monthly.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= n)
-        .select("muni_code", "rank", "fiscal_year", "month", "ratio")
-    )
-
-
-def placement_fill_rates(jobs: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Placement and fill rates side by side per municipality and month."""
-    df = year_range(jobs, "fiscal_year", start, end).filter(member_is("kind", PLACEMENT_RATE, FILL_RATE))
-    value = parse_decimal("ratio")
-    return df.groupBy("muni_code", "fiscal_year", F.col("year_month").alias("month")).agg(
-        F.max(F.when(member_is("kind", PLACEMENT_RATE), value)).cast("double").alias("placement_rate"),
-        F.max(F.when(member_is("kind", FILL_RATE), value)).cast("double").alias("fill_rate"),
-    )
-
-
-def water_by_purpose(water: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Water volume per municipality, fiscal year and purpose."""
-    df = year_range(water, "fiscal_year", start, end)
-    return df.groupBy("muni_code", "fiscal_year", strip_ws("purpose").alias("purpose")).agg(
-        F.sum(parse_long("volume_m3")).alias("volume_m3"),
-        F.sum(parse_long("connections")).alias("connections"),
-    )
-
-
-def water_by_year(water: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Total water volume per municipality and fiscal year, all purposes."""
-    df = year_range(water, "fiscal_year", start, end)
-    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("volume_m3")).alias("volume_m3"))
-
-
-def art_by_year(art: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Art museum visitors per municipality and fiscal year."""
-    df = year_range(art, "fiscal_year", start, end)
-    return df.groupBy("muni_code", "fiscal_year").agg(F.sum(parse_long("visitors")).alias("visitors"))
-
 FIRES_ROLLUP_SQL = f"""
 SELECT * FROM (
   SELECT muni_code, cal_year AS year, {_T('kind')} AS kind,
@@ -399,3 +393,33 @@ SELECT * FROM (
   FROM fire_monthly WHERE cal_year {_IN_RANGE}
   GROUP BY ROLLUP (muni_code, cal_year, {_T('kind')}))
 WHERE muni_code IS NOT NULL AND year IS NOT NULL"""
+
+JOB_RATIO_MONTHLY_SQL = f"""
+SELECT muni_code, fiscal_year, year_month AS month, CAST(AVG({_D('ratio')}) AS DOUBLE) AS ratio
+FROM jobs_monthly WHERE fiscal_year {_IN_RANGE} AND {_M('kind', JOB_RATIO)} GROUP BY ALL"""
+
+JOB_RATIO_RECENT_SQL = f"""
+WITH m AS (SELECT muni_code, fiscal_year, year_month AS month, CAST(AVG({_D('ratio')}) AS DOUBLE) AS ratio
+  FROM jobs_monthly WHERE {_M('kind', JOB_RATIO)} GROUP BY ALL)
+SELECT muni_code, CAST(ROW_NUMBER() OVER (PARTITION BY muni_code ORDER BY month DESC, fiscal_year DESC) AS INTEGER) AS rank,
+       fiscal_year, month, ratio
+FROM m QUALIFY rank <= 24"""
+
+PLACEMENT_FILL_RATES_SQL = f"""
+SELECT muni_code, fiscal_year, year_month AS month,
+       CAST(AVG({_D('ratio')}) FILTER ({_M('kind', PLACEMENT_RATE)}) AS DOUBLE) AS placement_rate,
+       CAST(AVG({_D('ratio')}) FILTER ({_M('kind', FILL_RATE)}) AS DOUBLE) AS fill_rate
+FROM jobs_monthly WHERE fiscal_year {_IN_RANGE} AND {_M('kind', PLACEMENT_RATE, FILL_RATE)} GROUP BY ALL"""
+
+WATER_BY_PURPOSE_SQL = f"""
+SELECT muni_code, fiscal_year, {_T('purpose')} AS purpose, SUM({_L('volume_m3')}) AS volume_m3,
+       SUM({_L('connections')}) AS connections
+FROM water_yearly WHERE fiscal_year {_IN_RANGE} GROUP BY ALL"""
+
+WATER_BY_YEAR_SQL = f"""
+SELECT muni_code, fiscal_year, SUM({_L('volume_m3')}) AS volume_m3
+FROM water_yearly WHERE fiscal_year {_IN_RANGE} GROUP BY ALL"""
+
+ART_BY_YEAR_SQL = f"""
+SELECT muni_code, fiscal_year, SUM({_L('visitors')}) AS visitors
+FROM art_monthly WHERE fiscal_year {_IN_RANGE} GROUP BY ALL"""

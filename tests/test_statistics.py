@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicstat.plans import analyses, dashboard
+from civicstat.plans import analyses, dashboard, facts
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -54,6 +54,17 @@ CASES = [
     (analyses.fire_vs_accidents_all_as_written, analyses.FIRE_VS_ACCIDENTS_ALL_AS_WRITTEN_SQL),
     (analyses.population_vs_waste_as_written, analyses.POPULATION_VS_WASTE_AS_WRITTEN_SQL),
     (analyses.venues_annual_as_written, analyses.VENUES_ANNUAL_AS_WRITTEN_SQL),
+    (dashboard.job_ratio_monthly, dashboard.JOB_RATIO_MONTHLY_SQL),
+    (dashboard.job_ratio_recent, dashboard.JOB_RATIO_RECENT_SQL),
+    (dashboard.placement_fill_rates, dashboard.PLACEMENT_FILL_RATES_SQL),
+    (dashboard.water_by_purpose, dashboard.WATER_BY_PURPOSE_SQL),
+    (dashboard.water_by_year, dashboard.WATER_BY_YEAR_SQL),
+    (dashboard.art_by_year, dashboard.ART_BY_YEAR_SQL),
+    (facts.model_facts_yearly, facts.MODEL_FACTS_YEARLY_SQL),
+    (facts.series_correlation, facts.SERIES_CORRELATION_SQL),
+    (facts.museum_with_zoo, facts.MUSEUM_WITH_ZOO_SQL),
+    (facts.tram_ops_metrics, facts.TRAM_OPS_METRICS_SQL),
+    (facts.moves_marriages_by_year, facts.MOVES_MARRIAGES_BY_YEAR_SQL),
 ]
 
 
