@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from civicstat.functions.text import is_blank, strip_ws
 from civicstat.session import work_dir
-from civicstat.sources.tables import load
+from civicstat.sources.tables import load, materialize
 
 STATISTICAL_TABLES = (
     "pop_monthly", "vital_monthly", "tram_monthly", "airport_monthly", "waste_monthly",
@@ -338,6 +338,19 @@ def merge(objects: DataFrame, generated: DataFrame, overwrite: bool = False) ->
     return table_rows.unionByName(column_rows).unionByName(unknown).unionByName(error_rows)
 
 
+def untouched_comments(objects: DataFrame, generated: DataFrame) -> DataFrame:
+    """The comments of tables for which nothing was generated, as 'keep' decisions."""
+    rest = objects.join(generated.select("table_name").distinct(), "table_name", "left_anti")
+    of_table = rest.groupBy("table_name").agg(F.first("table_comment", ignorenulls=True).alias("old_comment"))
+    comments = of_table.withColumn("column_name", F.lit(None).cast("string")).unionByName(
+        rest.select("table_name", "column_name", F.col("column_comment").alias("old_comment"))
+    )
+    return comments.where(~is_blank("old_comment")).select(
+        "table_name", "column_name", "old_comment", F.col("old_comment").alias("new_comment"),
+        F.lit("keep").alias("action"), F.lit(None).cast("string").alias("message"),
+    )
+
+
 def merge_comments(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("pop_monthly",),
                    overwrite: bool = False) -> DataFrame:
     """Generated, translated descriptions merged into the tables' comments."""
@@ -406,8 +419,12 @@ def enrich(
             F.coalesce("recorded", "column_comment").alias("column_comment"),
         )
     work = select_work(objects, overwrite)
-    generated = translate(generate(frames, objects, work, generator, use_data), translator=translator)
-    decisions = merge(objects, generated, overwrite)
+    # Stored once, so that every later step reads the same text and no model is called twice.
+    generated = materialize(
+        translate(generate(frames, objects, work, generator, use_data), translator=translator),
+        work_dir(spark, "generated"),
+    )
+    decisions = merge(objects, generated, overwrite).unionByName(untouched_comments(objects, generated))
     decisions.write.mode("overwrite").parquet(output)
     stored = spark.read.parquet(output)
     return summarize(objects, work, stored)

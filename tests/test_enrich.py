@@ -91,7 +91,9 @@ def test_rerun_without_overwrite_changes_nothing(spark, sf_small, scratch_dir):
     second = enrich.enrich(spark, frames, scratch_dir + "/run2", existing=recorded).collect()[0]
     assert (second.processed, second.skipped, second.table_updates, second.column_updates) == (0, 2, 0, 0)
     kept = spark.read.parquet(scratch_dir + "/run2")
-    assert kept.count() == 0 or kept.filter(F.col("action") == "update").count() == 0
+    assert kept.count() == 15 and kept.filter(F.col("action") == "update").count() == 0
+    third = enrich.enrich(spark, frames, scratch_dir + "/run3", existing=kept).collect()[0]
+    assert (third.processed, third.skipped) == (0, 2)
 
 
 def test_default_translation_renders_templates(spark, sf_small):
