@@ -1,22 +1,24 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-A line is compared as a sequence of clauses: its lower-cased words, cut after
-every word that ends in a punctuation mark. Two lines are near-equal when
-they become the same sequence after leaving out at most one clause from each,
-where a clause may only be left out if it holds at most a fifth of its line's
-words. An edit inside one clause, or a clause put in or taken out, is found
-that way; lines of one or two clauses only match when all their words do.
+Lines are compared by their lower-cased words. Two lines are near-equal when
+one word was changed, added or left out, or when they become the same after
+leaving out at most one clause from each. Clauses end after a word that ends
+in a punctuation mark. What differs may be at most a fifth of a line's words,
+so lines of fewer than five words only match when all their words do.
 
 Every line therefore has a deletion neighbourhood: itself and the variants
-without one small clause. Near-equal lines share a variant, so they meet
-under its hash; nothing compares all lines with all others. Exact repeats are
-brought together first, which leaves no hot keys for the wider join, and the
-pairs found are verified on their clause sequences. The earliest line by
-(doc_id, position) stays; a later one goes even if the line it repeats goes too.
+without one small clause or one word. Near-equal lines share a variant, so
+they meet under its hash; nothing compares all lines with all others. One
+changed word leaves the line's first or second half as it was, so a longer
+line only gets its many word variants if another line has the same half.
+Exact repeats are brought together first, which leaves no hot keys for the
+wider joins. The earliest line by (doc_id, position) stays; a later one goes
+even if the line it repeats goes too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +26,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicstat.llm.bytetext import RangeHasher, lower_ascii, text_blocks, word_spans
+from civicstat.llm.bytetext import BASE, RangeHasher, lower_ascii, mix, text_blocks, word_spans
 from civicstat.llm.frames import stored, unused_name
 from civicstat.sources.tables import load
 
 MIN_WORDS = 5
 MAX_CLAUSE_SHARE = 0.2
 MARKS = b".,;:!?"
+HALVED_WORDS = 8  # lines of at most so many words get their word variants at once
 
-LINES = "doc_id long, line int, key long, clauses array<long>, spare array<int>"
+LINES = "doc_id long, line int, key long, n_words int, clauses array<long>, spare array<int>, halves array<long>"
+
+# What a word variant stands for: a line with one place open, a line without one word, a whole line.
+OPEN, SHORTENED, WHOLE = range(3)
+VARIANTS = "doc_id long, line int, kind byte, variant long"
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
@@ -40,11 +47,25 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values).cast(kind))
 
 
+def _halves(hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per line, its first and second half, cut for its own length and for one word less."""
+    found = []
+    for less in (0, 1):
+        size = ends - starts - less
+        first = size // 2
+        salt = size.astype(np.uint64) * np.uint64(2)
+        found.append(mix(hasher.of(starts, starts + first) + salt * np.uint64(BASE)))
+        found.append(mix(hasher.of(ends - size + first, ends) + (salt + np.uint64(1)) * np.uint64(BASE)))
+    return np.stack(found, axis=1).view(np.int64)
+
+
 def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MAX_CLAUSE_SHARE) -> DataFrame:
-    """Hashes of every line with at least ``min_words`` words.
+    """Hashes of every line that has a word.
 
     ``line`` counts from 0; ``clauses`` are the hashes of the line's clauses
-    and ``spare`` the indexes of those small enough to be left out.
+    and ``spare`` the indexes of those small enough to be left out, both empty
+    below ``min_words`` words. ``halves`` are hashes of the line's halves, as
+    it is and as they would be cut with one word less.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,23 +94,26 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MA
                 owner = np.searchsorted(lines, begins, side="right") - 1
                 position = np.arange(len(begins)) - np.searchsorted(begins, lines)[owner]
                 spare = (finish - begins) <= max_share * (line_ends - lines)[owner]
-                long_enough = (line_ends - lines) >= min_words
-                mine = long_enough[owner]
-                kept = np.flatnonzero(long_enough)
-                sizes = np.bincount(owner, minlength=len(lines))[kept]
-                spares = np.bincount(owner[spare], minlength=len(lines))[kept]
-                row = rows[lines[kept]]
-                number = passed[lines[kept]] - np.searchsorted(breaks, offsets[row])
-                keys = hasher.of(lines[kept], line_ends[kept]).view(np.int64)
+                n_words = line_ends - lines
+                mine = (n_words >= min_words)[owner]
+                sizes = np.bincount(owner[mine], minlength=len(lines))
+                spares = np.bincount(owner[mine & spare], minlength=len(lines))
+                row = rows[lines]
+                number = passed[lines] - np.searchsorted(breaks, offsets[row])
+                keys = hasher.of(lines, line_ends).view(np.int64)
+                halved = n_words >= HALVED_WORDS
+                halves = _halves(hasher, lines[halved], line_ends[halved])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[first + row], pa.int64()),
                         pa.array(number, pa.int32()),
                         pa.array(keys),
+                        pa.array(n_words, pa.int32()),
                         _lists(hashes[mine], sizes, pa.int64()),
                         _lists(position[mine & spare], spares, pa.int32()),
+                        _lists(halves.ravel(), halved * halves.shape[1], pa.int64()),
                     ],
-                    names=["doc_id", "line", "key", "clauses", "spare"],
+                    names=["doc_id", "line", "key", "n_words", "clauses", "spare", "halves"],
                 )
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(cut, LINES)
@@ -104,7 +128,7 @@ def near_lines(distinct: DataFrame) -> DataFrame:
     without = F.expr(
         "transform(spare, i -> xxhash64(concat(slice(clauses, 1, i), slice(clauses, i + 2, size(clauses)))))"
     )
-    variants = distinct.select(
+    variants = distinct.where("size(clauses) > 0").select(
         "key", "at", F.explode(F.concat(F.array(F.xxhash64("clauses")), without)).alias("variant")
     )
     earliest = F.min(F.struct("at", "key")).over(Window.partitionBy("variant"))
@@ -130,16 +154,97 @@ def _within_bound() -> F.Column:
     return F.expr(f"abs(size(a) - size(b)) <= 1 and arrays_overlap({drops.format('a')}, {drops.format('b')})")
 
 
+def word_variants(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
+    """The lines in ``wanted`` (a doc_id and its lines), each whole, with one word open, and without one word.
+
+    Equal variants of kind OPEN belong to lines that differ in that one word,
+    and a SHORTENED line equals the WHOLE line that lacks its word. Lines of
+    fewer than ``least_words`` words only come whole.
+    """
+    id_at, text_at = docs.columns.index("doc_id"), docs.columns.index("text")
+
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
+        for batch in batches:
+            batch = batch.select([id_at, text_at, batch.num_columns - 1])
+            batch = batch.filter(batch.column(2).is_valid())
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, last, data, offsets in text_blocks(batch.column(1)):
+                starts, ends, rows = word_spans(data, offsets)
+                breaks = np.flatnonzero(data == 10)
+                number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[rows])
+                place = (rows << 32) + number
+                chosen = batch.column(2).slice(first, last - first)
+                owner = np.repeat(np.arange(last - first), chosen.value_lengths().to_numpy(zero_copy_only=False))
+                hasher.load(lower_ascii(data))
+                hasher.load_values(hasher.of(starts, ends))
+                begin = np.flatnonzero(np.diff(place, prepend=-1))
+                finish = np.append(begin[1:], len(place))[: len(begin)]
+                good = np.isin(place[begin], (owner << 32) + chosen.flatten().to_numpy(zero_copy_only=False))
+                begin, finish = begin[good], finish[good]
+                size = np.where(finish - begin >= least_words, finish - begin, 0)
+                b, e = np.repeat(begin, size), np.repeat(finish, size)
+                hole = np.arange(len(b)) - np.repeat(np.cumsum(size) - size, size)
+                shortened = hasher.without(b, e, b + hole)
+                opened = mix(shortened + (hole + 1).astype(np.uint64) * np.uint64(BASE))
+                word = np.concatenate([b, b, begin])
+                kinds = np.repeat(np.array([OPEN, SHORTENED, WHOLE], np.int8), [len(b), len(b), len(begin)])
+                variants = np.concatenate([opened, shortened, hasher.of(begin, finish)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[first + rows[word]], pa.int64()),
+                        pa.array(number[word], pa.int32()),
+                        pa.array(kinds),
+                        pa.array(variants),
+                    ],
+                    names=["doc_id", "line", "kind", "variant"],
+                )
+
+    # All columns and rows take part, so that Spark shuffles the texts once for this join and the one that edits them.
+    return docs.join(wanted, docs["doc_id"] == wanted[wanted.columns[0]], "left").mapInArrow(vary, VARIANTS)
+
+
+def lines_one_word_apart(docs: DataFrame, distinct: DataFrame, min_words: int, max_share: float) -> DataFrame:
+    """``at`` of the distinct lines that differ in one word from an earlier one."""
+    least_words = max(min_words, math.ceil(1 / max_share)) if max_share > 0 else 1 << 30
+    half = Window.partitionBy("half")
+    halved = (
+        distinct.where(F.col("n_words") >= HALVED_WORDS)
+        .select("at", "n_words", F.explode("halves").alias("half"))
+        .withColumns({"least": F.min("at").over(half), "most": F.max("at").over(half)})
+        .where((F.col("least") < F.col("most")) & (F.col("n_words") > HALVED_WORDS))
+    )
+    short = distinct.where(F.col("n_words").between(least_words - 1, HALVED_WORDS))
+    wanted = (
+        halved.select("at")
+        .union(short.select("at"))
+        .groupBy(F.col("at.doc_id").alias(unused_name(docs, "_id")))
+        .agg(F.collect_set("at.line").alias(unused_name(docs, "_wanted")))
+    )
+    alike = Window.partitionBy("variant")
+    at = F.struct("doc_id", "line")
+    earliest = [F.min(F.when(F.col("kind") == kind, at)).over(alike) for kind in (OPEN, WHOLE, SHORTENED)]
+    return (
+        word_variants(docs, wanted, least_words)
+        .select(at.alias("at"), "kind", F.array(*earliest)[F.col("kind").cast("int")].alias("rival"))
+        .where("rival < at")
+        .select("at")
+        .distinct()
+    )
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MAX_CLAUSE_SHARE) -> DataFrame:
     """Per document with any: doc_id and ``lines``, the positions of the lines to remove."""
     lines = stored(line_keys(docs, min_words, max_share), "line-keys")
     distinct = stored(
         lines.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line", "clauses", "spare")).alias("first"))
-        .select("key", F.struct("first.doc_id", "first.line").alias("at"), "first.clauses", "first.spare"),
+        .agg(F.min(F.struct("doc_id", "line", "n_words", "clauses", "spare", "halves")).alias("first"))
+        .select("key", F.struct("first.doc_id", "first.line").alias("at"), "first.*")
+        .drop("doc_id", "line"),
         "distinct-lines",
     )
-    near = near_lines(distinct).withColumn("near", F.lit(True))
+    apart = lines_one_word_apart(docs, distinct, min_words, max_share).join(distinct, "at").select("key")
+    near = near_lines(distinct).union(apart).distinct().withColumn("near", F.lit(True))
     decided = distinct.select("key", "at").join(near, "key", "left")
     return (
         lines.select("doc_id", "line", "key")
@@ -155,8 +260,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text`` and their number in column ``removed``.
 
-    Lines of fewer than ``min_words`` words always stay. A null text stays
-    null. Rows without a doc_id pass through unchanged; rows that repeat a
+    Lines of fewer than ``min_words`` words only go when all their words
+    repeat, and lines without a word always stay. A null text stays null. Rows without a doc_id pass through unchanged; rows that repeat a
     doc_id with the same text count as one document and lose the same lines.
     """
     key, gone = unused_name(docs, "_doc"), unused_name(docs, "_lines")

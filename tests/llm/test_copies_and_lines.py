@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -82,11 +83,11 @@ def test_repeated_lines_equal_scan_in_order(spark):
             clauses = _clauses(line)
             total = sum(map(len, clauses))
             own = [tuple(clauses)] + [
-                tuple(clauses[:k] + clauses[k + 1 :]) for k, c in enumerate(clauses) if len(c) <= 0.2 * total
+                tuple(clauses[:k] + clauses[k + 1 :]) for k, c in enumerate(clauses) if total >= 5 and len(c) <= 0.2 * total
             ]
-            if i is None or total < 5 or seen.isdisjoint(own):
+            if i is None or total == 0 or seen.isdisjoint(own):
                 kept.append(line)
-            if i is not None and total >= 5:
+            if i is not None and total:
                 seen.update(own)
         expected[i] = None if text is None else "\n".join(kept)
     found = drop_repeated_lines(documents(spark, rows)).collect()
@@ -96,6 +97,34 @@ def test_repeated_lines_equal_scan_in_order(spark):
     assert remove_repeated_lines(spark, docs, "").columns == docs.columns
 
 
+def _one_word_apart(a: list[str], b: list[str]) -> bool:
+    """Whether one changed, added or missing word, at most a fifth of the longer line, is all that differs."""
+    if max(len(a), len(b)) < 5 or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    long, short = (a, b) if len(a) > len(b) else (b, a)
+    return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def test_lines_with_one_other_word_go(spark):
+    lines = []
+    for seed, size in enumerate((2, 4, 5, 6, 7, 8, 9, 10, 17, 40)):
+        words = prose(seed, size, size).replace(",", "").split()
+        lines.append(words)
+        for k in range(0, size, 1 + size // 8):
+            lines += [words[:k] + ["other"] + words[k + 1 :], words[:k] + ["more"] + words[k:], words[:k] + words[k + 1 :]]
+        lines.append(["two", *words[1:-1], "changes"])
+    random.Random(3).shuffle(lines)
+    expected = [
+        (k, " ".join(line))
+        for k, line in enumerate(lines)
+        if not any(line == other or _one_word_apart(line, other) for other in lines[:k])
+    ]
+    found = drop_repeated_lines(documents(spark, [(k, " ".join(line)) for k, line in enumerate(lines)]))
+    assert [(r.doc_id, r.text) for r in found.orderBy("doc_id").collect() if r.text] == expected
+
+
 def test_repeated_passages_equal_byte_scan(spark):
     rows = [(i, t) for i, t in texts() if i is not None]
     first: dict[bytes, int] = {}
