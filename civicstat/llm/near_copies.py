@@ -43,6 +43,7 @@ from civicstat.sources.tables import load
 
 SHINGLE_WORDS = 5
 MIN_SHARED, MIN_UNION = 85, 100  # a link needs 100 * shared >= 85 * union
+TRAINING_SHARED = 80  # the same for training data, where looser copies go as well
 
 BANDS, BAND_ROWS = 48, 8
 BINS = BANDS * BAND_ROWS
@@ -298,7 +299,11 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller doc_id."""
+    """The documents without those that are near copies of one with a smaller doc_id.
+
+    Sets that share 80 of 100 shingles count as copies here; about 1.5 in
+    10,000 pairs at exactly that similarity share no bucket.
+    """
     gone = unused_name(docs, "_copy")
-    copies = near_copy_groups(docs).where("not kept").select(F.col("doc_id").alias(gone))
+    copies = near_copy_groups(docs, TRAINING_SHARED, MIN_UNION).where("not kept").select(F.col("doc_id").alias(gone))
     return docs.join(copies, docs["doc_id"] == copies[gone], "left_anti")
