@@ -4,8 +4,9 @@ Each document gives two histograms: the classes of its characters, and its
 use of a language's common words (with one bin for all other words). The same
 histograms pooled over the whole corpus are the language's reference. The
 Jensen-Shannon distance (base 2, 0 to 1) between the two tells prose from
-menus, shouting, symbol noise and endless repeats. Short documents have noisy
-histograms, so a distance only counts from a minimum length on.
+menus, shouting, symbol noise and endless repeats. Short documents use too few
+common words for a histogram of each, so below a minimum length only the share
+of all common words together is compared.
 
 Two passes read the table and neither shuffles a text: the first adds up a
 reference per language (five rows, whatever the corpus), the second judges.
@@ -47,7 +48,7 @@ WORD_BINS = 1 + max(len(words.split()) for words in COMMON_WORDS.values())
 SYMBOLS = b"#*$%&|<>"
 
 BASE_MIN_WORDS = 50
-MIN_WORDS = 50
+MIN_WORDS = 100  # from here on, each common word counts by itself
 # Largest sum of the two distances at which a document still reads like its language.
 MAX_DISTANCE = 0.45
 
@@ -168,6 +169,11 @@ def distance(found: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip(terms.sum(axis=1) / 2, 0, 1)), 0)
 
 
+def _common_share(words: np.ndarray) -> np.ndarray:
+    """Word histograms with the bins of all common words added up."""
+    return np.stack([words[..., 0], words[..., 1:].sum(axis=-1)], axis=-1)
+
+
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Pooled histograms of every language over all documents that pass the base rule."""
 
@@ -218,8 +224,9 @@ def judge(
 
     A null text counts as empty and fails the base rule, as does any document
     of fewer than 50 words; a null or unknown language is judged against the
-    pool of all such documents, by its characters alone. Equal rows get equal
-    verdicts. Other columns pass through unchanged.
+    pool of all such documents, by its characters alone. Below ``min_words``
+    words, all common words count as one. Equal rows get equal verdicts. Other
+    columns pass through unchanged.
     """
     references = language_references(docs, text, lang)
     schema = T.StructType([*docs.schema.fields, T.StructField(verdict, VERDICT)])
@@ -237,9 +244,11 @@ def judge(
                     mine = spoken[first:last] == name
                     gaps[0, mine] = distance(chars[mine], char_reference)
                     gaps[1, mine] = distance(words[mine], word_reference)
+                    few = mine & (counts[:, 0] < min_words)
+                    gaps[1, few] = distance(_common_share(words[few]), _common_share(word_reference))
                 failed = base_failed(counts)
                 far = gaps.sum(axis=0) > max_distance
-                kept = ~failed & ~(far & (counts[:, 0] >= min_words))
+                kept = ~failed & ~far
                 parts.append([*counts.T, failed, *gaps, kept])
             columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0)] * len(VERDICT)
             kinds = [*[pa.int64()] * len(COUNTS), pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
