@@ -2,8 +2,10 @@
 
 A document leaks an item if some window of it, as long as the item, has a
 weighted Jaccard similarity of at least 0.8 with the item over five-word
-shingles. A shingle that several items share (a common instruction, say)
-weighs less than one that belongs to a single item.
+shingles. A shingle that items of different wording share (a common
+instruction, say) weighs less than one that belongs to a single wording. A
+shingle that the item lacks weighs at most as much as the item's own do on
+average, so a changed word counts alike in common and in unique items.
 
 Such a window shares shingles with its item, so a scan of all shingles of all
 documents against the benchmark's leaves the few places to look at, each with
@@ -67,10 +69,20 @@ def _blocks() -> str:
     )
 
 
+def _mean(weights: str) -> str:
+    """The mean of the weights that are not null."""
+    known = f"filter({weights}, w -> w IS NOT NULL)"
+    return f"aggregate({known}, 0D, (a, w) -> a + w) / size({known})"
+
+
 def _with_fingerprint(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {f"f{k}": F.expr(_fingerprint("shingles", "weights", seed)) for k, seed in enumerate(SEEDS)}
-    ).withColumn("block", F.explode(F.expr(_blocks())))
+    """Shingles of no item vote with the mean weight of the others."""
+    votes = df.withColumn("mean", F.expr(_mean("weights"))).withColumn(
+        "votes", F.expr("transform(weights, w -> coalesce(w, mean))")
+    )
+    return votes.withColumns(
+        {f"f{k}": F.expr(_fingerprint("shingles", "votes", seed)) for k, seed in enumerate(SEEDS)}
+    ).drop("mean", "votes").withColumn("block", F.explode(F.expr(_blocks())))
 
 
 def leaked_items(
@@ -91,8 +103,10 @@ def leaked_items(
         .where("size(shingles) > 0")
         .distinct()
     )
-    places = items.select("item", "length", F.posexplode("shingles").alias("place", "shingle"))
-    weight = places.groupBy("shingle").agg((1 / F.countDistinct("item")).alias("weight"))
+    places = items.select(
+        F.xxhash64("shingles").alias("wording"), "length", F.posexplode("shingles").alias("place", "shingle")
+    )
+    weight = places.groupBy("shingle").agg((1 / F.countDistinct("wording")).alias("weight"))
 
     # Where a window of an item's length could hold the item.
     spots = places.groupBy("shingle", "length", "place").agg(F.lit(1).alias("one")).drop("one")
@@ -132,13 +146,15 @@ def leaked_items(
         .select("doc", "start", "length", "item")
         .distinct()
     )
-    total = "aggregate(map_values({0}), 0D, (a, w) -> a + w)"
+    total = "aggregate(map_values(b), 0D, (t, w) -> t + w)"
+    # least() passes over the null weight of a shingle that no item has.
+    foreign = "aggregate(map_entries(a), 0D, (t, s) -> t + IF(b[s.key] IS NULL, least(s.value, mean), 0D))"
     shared = "aggregate(map_keys(a), 0D, (t, s) -> t + coalesce(b[s], 0D))"
     measured = (
         near.join(windows.withColumn("a", F.map_from_arrays("shingles", "weights")), ["doc", "start", "length"])
         .join(known.select("item", F.map_from_arrays("shingles", "weights").alias("b")), "item")
-        .withColumn("shared", F.expr(shared))
-        .withColumn("similarity", F.expr(f"shared / ({total.format('a')} + {total.format('b')} - shared)"))
+        .withColumn("mean", F.expr(_mean("map_values(b)")))
+        .withColumn("similarity", F.expr(f"{shared} / ({total} + {foreign})"))
         .where(F.col("similarity") >= min_similarity)
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
@@ -155,12 +171,12 @@ def leaked_items(
 
 
 def _weighted(df: DataFrame, keys: list[str], weight: DataFrame) -> DataFrame:
-    """Distinct shingles of each row beside their weights; shingles of no item weigh 1."""
+    """Distinct shingles of each row beside their weights; null for shingles of no item."""
     return (
         df.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle"))
         .join(weight, "shingle", "left")
         .groupBy(*keys)
-        .agg(F.collect_set(F.struct("shingle", F.coalesce("weight", F.lit(1.0)).alias("weight"))).alias("pairs"))
+        .agg(F.collect_set(F.struct("shingle", "weight")).alias("pairs"))
         .select(*keys, F.col("pairs.shingle").alias("shingles"), F.col("pairs.weight").alias("weights"))
     )
 
