@@ -2,9 +2,9 @@
 
 Four kinds of values are found by pattern and checked: e-mail addresses, IPv4
 addresses, card numbers (Luhn) and telephone numbers. Masking them is not
-enough where other words identify the same person: a rare word that stands
-beside one address in nearly every text that uses it tells a reader which
-address was masked. The corpus itself shows how much a word discloses. With
+enough where other words identify the same person: if nearly every text that
+uses a rare word holds the same address, however far from the word, the word
+tells a reader which address was masked. The corpus itself shows how much a word discloses. With
 p(e) the share of texts that hold a protected value e, and p(e|t) its share
 among the texts that use term t, the value's information is -log2 p(e) and
 the part that t discloses is log2 p(e|t)/p(e). A term that leaves less than
@@ -37,10 +37,10 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 HINTS = {"email": "%@%", "ip": "%.%.%.%", "phone": "%+%"}  # texts without these hold no match
 
-CONTEXT_CHARS = 60
+SAMPLE = 16  # one text in so many helps to rule out common words early
 MIN_TEXTS = 5
 MAX_REST_BITS = 0.5
-TERM = r"[\p{L}]{4,}"
+TERM = r"[\p{L}]+"
 
 
 def _literal(pattern: str) -> str:
@@ -96,23 +96,29 @@ def base_spans(text: str = "text") -> Column:
     return F.expr(f"array_sort(concat({', '.join(parts)}))")
 
 
+def _terms(text: str) -> str:
+    return f"array_distinct(regexp_extract_all(lower({text}), {_literal(TERM)}, 0))"
+
+
 def revealing_terms(
-    docs: DataFrame, spans: DataFrame, min_texts: int = MIN_TEXTS, max_rest_bits: float = MAX_REST_BITS
+    docs: DataFrame, found: DataFrame, min_texts: int = MIN_TEXTS, max_rest_bits: float = MAX_REST_BITS
 ) -> DataFrame:
     """(doc_id, terms) of the documents with terms that disclose a protected value.
 
-    ``spans`` has a row per value found: print (a hash of the text), value and
-    near (the text around it). A term needs ``min_texts`` different texts
-    beside the value before it can be judged.
+    ``found`` has a row per different text with any value, and some others:
+    print (a hash of the text), its values and its other terms. A term needs
+    ``min_texts`` different texts that hold the value before it can be judged.
     """
     least_share = math.pow(2, -max_rest_bits)
-    near = F.expr(f"array_distinct(regexp_extract_all(lower(near), {_literal(TERM)}, 0))")
-    beside = stored(spans.select("print", "value", F.explode(near).alias("term")), "beside")
-    # A word beside many different values discloses none of them; its uses need no counting.
-    anywhere = beside.groupBy("term").agg(F.countDistinct("print").alias("anywhere"))
+    held = found.select("terms", F.explode("values").alias("value"))
+    frequent = held.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts).select("value")
+    # What these texts alone show to be too common discloses nothing; its other uses need no counting.
+    anywhere = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("anywhere"))
     candidates = stored(
-        beside.groupBy("value", "term")
-        .agg(F.countDistinct("print").alias("together"))
+        held.join(frequent, "value")
+        .select("value", F.explode("terms").alias("term"))
+        .groupBy("value", "term")
+        .agg(F.count("*").alias("together"))
         .where(F.col("together") >= min_texts)
         .groupBy("term")
         .agg(F.max("together").alias("together"))
@@ -121,7 +127,7 @@ def revealing_terms(
         .drop("anywhere"),
         "terms",
     )
-    words = F.expr(f"array_distinct(regexp_extract_all(lower(text), {_literal(TERM)}, 0))")
+    words = F.expr(_terms("text"))
     used = stored(
         docs.where("doc_id is not null and text is not null")
         .select("doc_id", F.xxhash64("text").alias("print"), F.explode(words).alias("term"))
@@ -147,15 +153,14 @@ def personal_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:
     """
     found = stored(
         docs.where("text is not null")
-        .select(F.xxhash64("text").alias("print"), "text", F.explode(base_spans()).alias("span"))
+        .select(F.xxhash64("text").alias("print"), "text", base_spans().alias("found"))
+        .where(f"size(found) > 0 OR pmod(print, {SAMPLE}) = 0")
         .select(
             "print",
-            F.concat_ws(":", "span.kind", "span.value").alias("value"),
-            F.expr(
-                f"concat(substring(text, greatest(span.start - {CONTEXT_CHARS}, 0) + 1, least(span.start, {CONTEXT_CHARS})), "
-                f"' ', substring(text, span.stop + 1, {CONTEXT_CHARS}))"
-            ).alias("near"),
-        ),
+            F.expr("array_distinct(transform(found, s -> concat_ws(':', s.kind, s.value)))").alias("values"),
+            F.expr(_terms("aggregate(array_distinct(found.value), text, (t, v) -> replace(t, v, ' '))")).alias("terms"),
+        )
+        .dropDuplicates(["print"]),
         "personal",
     )
     key, terms = unused_name(docs, "_doc"), unused_name(docs, "_terms")
