@@ -16,10 +16,12 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from civicstat.functions.text import strip_ws
+
 # Cut points, most preferred first: before a Markdown heading line, before a
 # blank line, before a line break, before a space.
 SEPARATORS = (
@@ -105,3 +107,29 @@ def split_column(text: Column | str, size: int = 500, overlap: int = 50) -> Colu
         return texts.map(lambda t: split_text(t, size, overlap) if isinstance(t, str) else [])
 
     return _pieces(F.col(text) if isinstance(text, str) else text)
+
+
+def text_windows(df: DataFrame, text: str, size: int = 500, step: int = 450, min_chars: int = 30) -> DataFrame:
+    """Overlapping windows of fixed length: ``df`` without ``text``, with chunk_index and chunk_text.
+
+    Windows of ``size`` characters start every ``step`` characters, up to the
+    first that reaches the end of the text, and are numbered from 0; those of
+    ``min_chars`` characters or less after trimming are then left out. Null
+    texts have none. The text is cut into consecutive blocks once, so the work
+    grows with its length; a window is a block and the start of the next.
+    """
+    if not step <= size <= 2 * step:
+        raise ValueError("windows must overlap by no more than one step")
+    blocks = df.where(F.length(text) > 0).withColumn("_blocks", F.regexp_extract_all(text, F.lit(f"(?s).{{1,{step}}}"), F.lit(0)))
+    # A short last block lies wholly inside the window before it.
+    spare = (F.size("_blocks") > 1) & (F.length(F.element_at("_blocks", -1)) <= size - step)
+    starts = F.slice("_blocks", F.lit(1), F.size("_blocks") - F.when(spare, 1).otherwise(0))
+    windows = F.transform(
+        starts, lambda b, i: F.concat(b, F.coalesce(F.substring(F.get("_blocks", i + 1), 1, size - step), F.lit("")))
+    )
+    others = [c for c in df.columns if c != text]
+    return (
+        blocks.select(*others, F.posexplode(windows).alias("chunk_index", "chunk_text"))
+        .where(F.length(strip_ws("chunk_text")) > min_chars)
+        .withColumn("chunk_index", F.col("chunk_index").cast("long"))
+    )

@@ -43,3 +43,19 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def unique_names(header: list[str]) -> list[str]:
+    """Column names that differ even without regard to case, in header order."""
+    taken = {name.lower() for name in header}
+    used: set[str] = set()
+    out = []
+    for i, name in enumerate(header):
+        base = choice = name or f"column_{i + 1}"
+        n = 1
+        while choice.lower() in used or (choice != name and choice.lower() in taken):
+            n += 1
+            choice = f"{base}_{n}"
+        used.add(choice.lower())
+        out.append(choice)
+    return out

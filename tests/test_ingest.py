@@ -325,8 +325,8 @@ def test_positions_are_consecutive_in_order(spark):
 
 
 def test_column_names_differ_without_regard_to_case():
-    from civicstat.plans.ingest import _unique_names
+    from civicstat.sources.tables import unique_names
 
     for header in (["A", "a"], ["a", "a", "a_2"], ["", "column_1", ""], ["x", "X", "x_2", "X_2"]):
-        names = _unique_names(header)
+        names = unique_names(header)
         assert len({n.lower() for n in names}) == len(header) and names[0] == (header[0] or names[0])
