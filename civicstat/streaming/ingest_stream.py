@@ -21,16 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.text import strip_ws
-from civicstat.plans.ingest import (
-    catalog_of,
-    parsed_fetches,
-    run_parallel,
-    stage_winning_records,
-    write_table_from_partition,
-)
+from civicstat.plans.ingest import catalog_of, parsed_fetches, write_winners
 from civicstat.session import work_dir
 from civicstat.sources import portal
-from civicstat.sources.tables import load
+from civicstat.sources.table_writer import retire_table
+from civicstat.sources.tables import load, materialize
 from civicstat.streaming.refresh import BUCKET, current_rows, path_exists, replace_keys, run_available
 
 STATUS_SCHEMA = (
@@ -93,35 +88,25 @@ def ingest_stream(
 
 
 def _rewrite_tables(spark: SparkSession, warehouse: str, progress: str, parsed: DataFrame, batch_id: int) -> None:
-    """Rewrite every table a batch's resources feed from its current winner.
+    """Rewrite, in one job, every table a batch's resources feed from its current winner.
 
-    The winners' records are exploded once into a store partitioned by table
-    name (under the batch id, so a replay rewrites the same store), and each
-    table is written from its own partition.
+    A table whose last good file was replaced by a failed or empty one has no
+    winner any more and moves to ``retired``.
     """
-    names = [r.table_name for r in parsed.select("table_name").distinct().collect() if r.table_name]
-    if not names:
-        return
-    status = read_status(spark, warehouse).filter(F.col("table_name").isin(names) & (F.col("status") == "OK"))
-    winners = status.groupBy("table_name").agg(
-        F.max_by(F.struct("fetch_id", "batch"), F.col("position")).alias("w")
-    ).select("table_name", F.col("w.fetch_id").alias("fetch_id"), F.col("w.batch").alias("batch")).collect()
-    if not winners:
-        return
-    sources = sorted({w.batch for w in winners})
-    stored = spark.read.parquet(*[os.path.join(progress, "parsed", f"batch={b}") for b in sources])
-    chosen = spark.createDataFrame([(w.table_name, w.fetch_id) for w in winners], "table_name string, fetch_id long")
-    headers = {
-        r.table_name: list(r.h)
-        for r in stored.join(chosen, ["table_name", "fetch_id"], "left_semi")
-        .select("table_name", F.transform("header", lambda c: strip_ws(c)).alias("h")).collect()
-    }
-    records = stage_winning_records(stored, chosen, os.path.join(progress, "records", f"batch={batch_id}"))
-
-    def rewrite(name: str) -> None:
-        write_table_from_partition(records, name, headers[name], os.path.join(warehouse, "tables", name))
-
-    run_parallel(rewrite, sorted(headers))
+    fed = parsed.where("table_name <> ''").select("table_name").distinct()
+    good = read_status(spark, warehouse).where("status = 'OK'").join(fed, "table_name", "left_semi")
+    winners = materialize(
+        good.groupBy("table_name").agg(F.max_by(F.struct("fetch_id", "batch", "rows"), F.col("position")).alias("w")).select("table_name", "w.*"),
+        os.path.join(progress, "winners", f"batch={batch_id}"),
+    )
+    tables = os.path.join(warehouse, "tables")
+    for dead in fed.join(winners, "table_name", "left_anti").collect():  # tables that this batch ended
+        retire_table(tables, dead.table_name, os.path.join(warehouse, "retired"))
+    batches = [r.source for r in winners.select(F.col("batch").alias("source")).distinct().collect()]
+    if batches:
+        stored = spark.read.parquet(*[os.path.join(progress, "parsed", f"batch={b}") for b in sorted(batches)])
+        headers = stored.select("table_name", "fetch_id", F.transform("header", lambda c: strip_ws(c)).alias("header"))
+        write_winners(stored, winners.join(headers, ["table_name", "fetch_id"]), tables)
 
 
 def _rewrite_catalog(spark: SparkSession, warehouse: str, resources: DataFrame) -> None:

@@ -69,6 +69,7 @@ def test_streamed_ingest_equals_batch_ingest(spark, sf_small, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     batch_wh = os.path.join(scratch_dir, "batch")
     written = ingest.ingest_open_data(spark, sf_small, warehouse=batch_wh).collect()
+    assert sorted(os.listdir(os.path.join(wh, "tables"))) == sorted(w.table_name for w in written)
     for w in written:
         a = spark.read.parquet(os.path.join(wh, "tables", w.table_name))
         b = spark.read.parquet(os.path.join(batch_wh, "tables", w.table_name))
