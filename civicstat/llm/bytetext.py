@@ -83,11 +83,11 @@ class RangeHasher:
         """A 64-bit hash of each range; equal bytes give equal hashes wherever they stand."""
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))
 
-    def without(self, starts: np.ndarray, ends: np.ndarray, holes: np.ndarray) -> np.ndarray:
-        """The hash that ``of`` gives each range once the value at ``holes`` is taken out of it."""
+    def without(self, starts: np.ndarray, ends: np.ndarray, holes: np.ndarray, widths: np.ndarray | int = 1) -> np.ndarray:
+        """The hash that ``of`` gives each range once the ``widths`` values from ``holes`` on are taken out of it."""
         before = self._sums[holes] - self._sums[starts]
-        after = (self._sums[ends] - self._sums[holes + 1]) * np.uint64(BASE_INVERSE)
-        return mix((before + after) * self._inverses[starts] + (ends - starts - 1).astype(np.uint64))
+        after = (self._sums[ends] - self._sums[holes + widths]) * self._inverses[widths]
+        return mix((before + after) * self._inverses[starts] + (ends - starts - widths).astype(np.uint64))
 
     def grams(self, width: int) -> np.ndarray:
         """Hashes of all ranges of one width, by their start."""

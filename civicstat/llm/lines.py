@@ -4,7 +4,8 @@ Lines are compared by their lower-cased words. Two lines are near-equal when
 one word was changed, added or left out, or when they become the same after
 leaving out at most one clause from each. Clauses end after a word that ends
 in a punctuation mark. What differs may be at most a fifth of a line's words,
-so lines of fewer than five words only match when all their words do.
+so lines of fewer than five words only match when all their words do, and lines
+whose numbers differ never match.
 
 Every line therefore has a deletion neighbourhood: itself and the variants
 without one small clause or one word. Near-equal lines share a variant, so
@@ -12,8 +13,12 @@ they meet under its hash; nothing compares all lines with all others. One
 changed word leaves the line's first or second half as it was, so a longer
 line only gets its many word variants if another line has the same half.
 Exact repeats are brought together first, which leaves no hot keys for the
-wider joins. The earliest line by (doc_id, position) stays; a later one goes
-even if the line it repeats goes too.
+wider joins.
+
+Lines are decided in the order of (doc_id, position): a line goes only if it is
+near-equal to an earlier one that stays. All lines under one variant are
+near-equal to each other, so a round decides each of them from the first, and
+no pairs of lines are ever built.
 """
 
 from __future__ import annotations
@@ -35,16 +40,40 @@ MAX_CLAUSE_SHARE = 0.2
 MARKS = b".,;:!?"
 HALVED_WORDS = 8  # lines of at most so many words get their word variants at once
 
-LINES = "doc_id long, line int, key long, n_words int, clauses array<long>, spare array<int>, halves array<long>"
+LINES = "doc_id long, line int, key long, n_words int, variants array<long>, halves array<long>"
 
 # What a word variant stands for: a line with one place open, a line without one word, a whole line.
 OPEN, SHORTENED, WHOLE = range(3)
 VARIANTS = "doc_id long, line int, kind byte, variant long"
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+class Lines:
+    """The words and lines of a block of texts, ready to be hashed."""
+
+    def __init__(self, hasher: RangeHasher, data: np.ndarray, offsets: np.ndarray) -> None:
+        self.data = data
+        self.starts, self.ends, self.rows = word_spans(data, offsets)
+        breaks = np.flatnonzero(data == 10)
+        passed = np.searchsorted(breaks, self.starts)
+        new = np.ones(len(self.starts), bool)
+        new[1:] = (passed[1:] != passed[:-1]) | (self.rows[1:] != self.rows[:-1])
+        self.new = new
+        self.first = np.flatnonzero(new)  # word of each line
+        self.last = np.append(self.first[1:], len(self.starts))[: len(self.first)]  # and the word after it
+        self.row = self.rows[self.first]
+        self.number = passed[self.first] - np.searchsorted(breaks, offsets[self.row])
+        hasher.load(lower_ascii(data))
+        words = hasher.of(self.starts, self.ends)
+        digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+        numbers = np.where(digits[self.ends] > digits[self.starts], mix(words), np.uint64(0))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers, dtype=np.uint64)])
+        self.numbers = total[self.last] - total[self.first]  # tells apart lines with different numbers
+        hasher.load_values(words)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values).cast(kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
 def _halves(hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -56,16 +85,16 @@ def _halves(hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.nda
         salt = size.astype(np.uint64) * np.uint64(2)
         found.append(mix(hasher.of(starts, starts + first) + salt * np.uint64(BASE)))
         found.append(mix(hasher.of(ends - size + first, ends) + (salt + np.uint64(1)) * np.uint64(BASE)))
-    return np.stack(found, axis=1).view(np.int64)
+    return np.stack(found, axis=1)
 
 
 def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MAX_CLAUSE_SHARE) -> DataFrame:
     """Hashes of every line that has a word.
 
-    ``line`` counts from 0; ``clauses`` are the hashes of the line's clauses
-    and ``spare`` the indexes of those small enough to be left out, both empty
-    below ``min_words`` words. ``halves`` are hashes of the line's halves, as
-    it is and as they would be cut with one word less.
+    ``line`` counts from 0; ``variants`` are the hashes of the line as it is
+    and without each of its small clauses, none below ``min_words`` words.
+    ``halves`` are hashes of the line's halves, as it is and as they would be
+    cut with one word less. Both depend on the line's numbers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,86 +103,46 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MA
         ends_clause[list(MARKS)] = True
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in text_blocks(batch.column(1)):
-                starts, ends, rows = word_spans(data, offsets)
-                if not len(starts):
+            for top, _, data, offsets in text_blocks(batch.column(1)):
+                lines = Lines(hasher, data, offsets)
+                if not len(lines.first):
                     continue
-                breaks = np.flatnonzero(data == 10)
-                passed = np.searchsorted(breaks, starts)
-                hasher.load(lower_ascii(data))
-                hasher.load_values(hasher.of(starts, ends))
-                new_line = np.ones(len(starts), bool)
-                new_line[1:] = (passed[1:] != passed[:-1]) | (rows[1:] != rows[:-1])
-                new_clause = new_line.copy()
-                new_clause[1:] |= ends_clause[data[ends[:-1] - 1]]
+                n_words = lines.last - lines.first
+                new_clause = lines.new.copy()
+                new_clause[1:] |= ends_clause[data[lines.ends[:-1] - 1]]
                 begins = np.flatnonzero(new_clause)
-                finish = np.append(begins[1:], len(starts))
-                hashes = hasher.of(begins, finish).view(np.int64)
-                lines = np.flatnonzero(new_line)
-                line_ends = np.append(lines[1:], len(starts))
-                owner = np.searchsorted(lines, begins, side="right") - 1
-                position = np.arange(len(begins)) - np.searchsorted(begins, lines)[owner]
-                spare = (finish - begins) <= max_share * (line_ends - lines)[owner]
-                n_words = line_ends - lines
-                mine = (n_words >= min_words)[owner]
-                sizes = np.bincount(owner[mine], minlength=len(lines))
-                spares = np.bincount(owner[mine & spare], minlength=len(lines))
-                row = rows[lines]
-                number = passed[lines] - np.searchsorted(breaks, offsets[row])
-                keys = hasher.of(lines, line_ends).view(np.int64)
+                width = np.diff(begins, append=len(lines.starts))
+                owner = np.searchsorted(lines.first, begins, side="right") - 1
+                # Leaving out a line's only clause would leave nothing to compare.
+                spare = (width <= max_share * n_words[owner]) & (n_words[owner] >= min_words)
+                begins, width, owner = begins[spare], width[spare], owner[spare]
+                whole = np.flatnonzero(n_words >= min_words)
+                values = np.concatenate(
+                    [
+                        hasher.of(lines.first[whole], lines.last[whole]),
+                        hasher.without(lines.first[owner], lines.last[owner], begins, width),
+                    ]
+                )
+                owner = np.concatenate([whole, owner])
+                order = np.argsort(owner, kind="stable")
+                variants = mix(values[order] + lines.numbers[owner[order]])
                 halved = n_words >= HALVED_WORDS
-                halves = _halves(hasher, lines[halved], line_ends[halved])
+                halves = mix(_halves(hasher, lines.first[halved], lines.last[halved]) + lines.numbers[halved, None])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[first + row], pa.int64()),
-                        pa.array(number, pa.int32()),
-                        pa.array(keys),
+                        pa.array(ids[top + lines.row], pa.int64()),
+                        pa.array(lines.number, pa.int32()),
+                        pa.array(hasher.of(lines.first, lines.last).view(np.int64)),
                         pa.array(n_words, pa.int32()),
-                        _lists(hashes[mine], sizes, pa.int64()),
-                        _lists(position[mine & spare], spares, pa.int32()),
-                        _lists(halves.ravel(), halved * halves.shape[1], pa.int64()),
+                        _lists(variants, np.bincount(owner, minlength=len(n_words))),
+                        _lists(halves.ravel(), halved * halves.shape[1]),
                     ],
-                    names=["doc_id", "line", "key", "n_words", "clauses", "spare", "halves"],
+                    names=["doc_id", "line", "key", "n_words", "variants", "halves"],
                 )
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(cut, LINES)
 
 
-def near_lines(distinct: DataFrame) -> DataFrame:
-    """Keys of the distinct lines that have an earlier near-equal line.
-
-    ``distinct`` has one row per different line: key, clauses, spare and
-    ``at``, the (doc_id, line) where it first stands.
-    """
-    without = F.expr(
-        "transform(spare, i -> xxhash64(concat(slice(clauses, 1, i), slice(clauses, i + 2, size(clauses)))))"
-    )
-    variants = distinct.where("size(clauses) > 0").select(
-        "key", "at", F.explode(F.concat(F.array(F.xxhash64("clauses")), without)).alias("variant")
-    )
-    earliest = F.min(F.struct("at", "key")).over(Window.partitionBy("variant"))
-    pairs = (
-        variants.select("key", earliest.alias("first"))
-        .where("first.key <> key")
-        .select("key", F.col("first.key").alias("other"))
-        .distinct()
-    )
-    theirs = distinct.select(F.col("key").alias("other"), F.col("clauses").alias("b"))
-    return (
-        pairs.join(distinct.select("key", F.col("clauses").alias("a")), "key")
-        .join(theirs, "other")
-        .where(_within_bound())
-        .select("key")
-        .distinct()
-    )
-
-
-def _within_bound() -> F.Column:
-    """Whether clause sequences a and b are equal after leaving out at most one clause from each."""
-    drops = "concat(array({0}), transform({0}, (x, i) -> concat(slice({0}, 1, i), slice({0}, i + 2, size({0})))))"
-    return F.expr(f"abs(size(a) - size(b)) <= 1 and arrays_overlap({drops.format('a')}, {drops.format('b')})")
-
-
 def word_variants(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
     """The lines in ``wanted`` (a doc_id and its lines), each whole, with one word open, and without one word.
 
@@ -169,33 +158,26 @@ def word_variants(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataF
             batch = batch.select([id_at, text_at, batch.num_columns - 1])
             batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in text_blocks(batch.column(1)):
-                starts, ends, rows = word_spans(data, offsets)
-                breaks = np.flatnonzero(data == 10)
-                number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[rows])
-                place = (rows << 32) + number
-                chosen = batch.column(2).slice(first, last - first)
-                owner = np.repeat(np.arange(last - first), chosen.value_lengths().to_numpy(zero_copy_only=False))
-                hasher.load(lower_ascii(data))
-                hasher.load_values(hasher.of(starts, ends))
-                begin = np.flatnonzero(np.diff(place, prepend=-1))
-                finish = np.append(begin[1:], len(place))[: len(begin)]
-                good = np.isin(place[begin], (owner << 32) + chosen.flatten().to_numpy(zero_copy_only=False))
-                begin, finish = begin[good], finish[good]
-                size = np.where(finish - begin >= least_words, finish - begin, 0)
-                b, e = np.repeat(begin, size), np.repeat(finish, size)
-                hole = np.arange(len(b)) - np.repeat(np.cumsum(size) - size, size)
-                shortened = hasher.without(b, e, b + hole)
+            for top, end, data, offsets in text_blocks(batch.column(1)):
+                lines = Lines(hasher, data, offsets)
+                chosen = batch.column(2).slice(top, end - top)
+                owner = np.repeat(np.arange(end - top), chosen.value_lengths().to_numpy(zero_copy_only=False))
+                good = np.isin((lines.row << 32) + lines.number, (owner << 32) + chosen.flatten().to_numpy(zero_copy_only=False))
+                first, last = lines.first[good], lines.last[good]
+                size = np.where(last - first >= least_words, last - first, 0)
+                line = np.repeat(np.arange(len(first)), size)
+                hole = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+                shortened = hasher.without(first[line], last[line], first[line] + hole)
                 opened = mix(shortened + (hole + 1).astype(np.uint64) * np.uint64(BASE))
-                word = np.concatenate([b, b, begin])
-                kinds = np.repeat(np.array([OPEN, SHORTENED, WHOLE], np.int8), [len(b), len(b), len(begin)])
-                variants = np.concatenate([opened, shortened, hasher.of(begin, finish)]).view(np.int64)
+                values = np.concatenate([opened, shortened, hasher.of(first, last)])
+                kinds = np.repeat(np.array([OPEN, SHORTENED, WHOLE], np.int8), [len(line), len(line), len(first)])
+                line = np.concatenate([line, line, np.arange(len(first))])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[first + rows[word]], pa.int64()),
-                        pa.array(number[word], pa.int32()),
+                        pa.array(ids[top + lines.row[good][line]], pa.int64()),
+                        pa.array(lines.number[good][line], pa.int32()),
                         pa.array(kinds),
-                        pa.array(variants),
+                        pa.array(mix(values + lines.numbers[good][line]).view(np.int64)),
                     ],
                     names=["doc_id", "line", "kind", "variant"],
                 )
@@ -204,33 +186,64 @@ def word_variants(docs: DataFrame, wanted: DataFrame, least_words: int) -> DataF
     return docs.join(wanted, docs["doc_id"] == wanted[wanted.columns[0]], "left").mapInArrow(vary, VARIANTS)
 
 
-def lines_one_word_apart(docs: DataFrame, distinct: DataFrame, min_words: int, max_share: float) -> DataFrame:
-    """``at`` of the distinct lines that differ in one word from an earlier one."""
+def _shared(marks: DataFrame) -> DataFrame:
+    """The rows (mark, at, ...) whose mark belongs to more than one line."""
+    same = Window.partitionBy("mark")
+    spans = marks.withColumns({"least": F.min("at").over(same), "most": F.max("at").over(same)})
+    return spans.where("least < most").drop("least", "most")
+
+
+def near_groups(docs: DataFrame, distinct: DataFrame, min_words: int, max_share: float) -> DataFrame:
+    """(mark, at): groups of lines that are all near-equal to each other; each near-equal pair shares one.
+
+    ``distinct`` has one row per different line, with ``at``, the place where
+    it first stands.
+    """
     least_words = max(min_words, math.ceil(1 / max_share)) if max_share > 0 else 1 << 30
-    half = Window.partitionBy("half")
-    halved = (
-        distinct.where(F.col("n_words") >= HALVED_WORDS)
-        .select("at", "n_words", F.explode("halves").alias("half"))
-        .withColumns({"least": F.min("at").over(half), "most": F.max("at").over(half)})
-        .where((F.col("least") < F.col("most")) & (F.col("n_words") > HALVED_WORDS))
+    tagged = F.concat(
+        F.transform("variants", lambda v: F.struct(v.alias("mark"), F.lit(True).alias("near"))),
+        F.transform("halves", lambda v: F.struct(v.alias("mark"), F.lit(False).alias("near"))),
     )
+    marks = stored(_shared(distinct.select("at", "n_words", F.inline(tagged))), "shared-marks")
     short = distinct.where(F.col("n_words").between(least_words - 1, HALVED_WORDS))
     wanted = (
-        halved.select("at")
+        marks.where(~F.col("near") & (F.col("n_words") > HALVED_WORDS)).select("at")
         .union(short.select("at"))
         .groupBy(F.col("at.doc_id").alias(unused_name(docs, "_id")))
         .agg(F.collect_set("at.line").alias(unused_name(docs, "_wanted")))
     )
-    alike = Window.partitionBy("variant")
-    at = F.struct("doc_id", "line")
-    earliest = [F.min(F.when(F.col("kind") == kind, at)).over(alike) for kind in (OPEN, WHOLE, SHORTENED)]
-    return (
-        word_variants(docs, wanted, least_words)
-        .select(at.alias("at"), "kind", F.array(*earliest)[F.col("kind").cast("int")].alias("rival"))
-        .where("rival < at")
-        .select("at")
-        .distinct()
+    varied = word_variants(docs, wanted, least_words).select(F.col("variant").alias("mark"), F.struct("doc_id", "line").alias("at"), "kind")
+    alike = _shared(varied)
+    # A whole line meets each line that has one word more; those are not near-equal among themselves.
+    whole = F.max(F.when(F.col("kind") == WHOLE, F.col("at"))).over(Window.partitionBy("mark"))
+    pairs = (
+        alike.where(F.col("kind") != OPEN).withColumn("whole", whole)
+        .where((F.col("kind") == SHORTENED) & F.col("whole").isNotNull())
+        .select(F.xxhash64("mark", "at").alias("mark"), F.explode(F.array("at", "whole")).alias("at"))
     )
+    return marks.where("near").select("mark", "at").union(alike.where(F.col("kind") == OPEN).select("mark", "at")).union(pairs)
+
+
+def lines_to_drop(groups: DataFrame) -> DataFrame:
+    """``at`` of the lines that are near-equal to an earlier line that stays.
+
+    Each round keeps the lines that come first in all their groups and drops
+    the other lines of these groups. The rest meets again without them, so a
+    chain of lines takes as many rounds as lines of it stay in a row.
+    """
+    open_lines = stored(groups.distinct(), "near-lines")
+    dropped = open_lines.select("at").limit(0)
+    while not open_lines.isEmpty():
+        first = open_lines.withColumn("first", F.min("at").over(Window.partitionBy("mark")))
+        stays = first.groupBy("at").agg(F.min(F.col("at") == F.col("first")).alias("stays")).where("stays").select("at")
+        stays = stored(stays, "lines-kept")
+        gone = stored(
+            first.join(stays.withColumnRenamed("at", "first"), "first", "left_semi").where("at <> first").select("at").distinct(),
+            "lines-dropped",
+        )
+        dropped = dropped.union(gone)
+        open_lines = stored(open_lines.join(stays.union(gone), "at", "left_anti"), "near-lines")
+    return dropped
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float = MAX_CLAUSE_SHARE) -> DataFrame:
@@ -238,14 +251,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_share: float
     lines = stored(line_keys(docs, min_words, max_share), "line-keys")
     distinct = stored(
         lines.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line", "n_words", "clauses", "spare", "halves")).alias("first"))
-        .select("key", F.struct("first.doc_id", "first.line").alias("at"), "first.*")
-        .drop("doc_id", "line"),
+        .agg(F.min(F.struct("doc_id", "line", "n_words", "variants", "halves")).alias("first"))
+        .select("key", F.struct("first.doc_id", "first.line").alias("at"), "first.n_words", "first.variants", "first.halves"),
         "distinct-lines",
     )
-    apart = lines_one_word_apart(docs, distinct, min_words, max_share).join(distinct, "at").select("key")
-    near = near_lines(distinct).union(apart).distinct().withColumn("near", F.lit(True))
-    decided = distinct.select("key", "at").join(near, "key", "left")
+    near = lines_to_drop(near_groups(docs, distinct, min_words, max_share)).withColumn("near", F.lit(True))
+    decided = distinct.select("key", "at").join(near, "at", "left")
     return (
         lines.select("doc_id", "line", "key")
         .join(decided, "key")

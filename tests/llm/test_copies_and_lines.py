@@ -13,7 +13,7 @@ from civicstat.llm.lines import drop_repeated_lines, remove_repeated_lines
 from civicstat.llm.near_copies import keep_one_of_each_group, near_copy_groups, word_set
 from civicstat.llm.repeats import remove_repeats
 from civicstat.llm.suffixes import permuted_prefixes, suffix_array
-from tests.llm.rows import documents, prose, texts
+from tests.llm.rows import WORDS, documents, prose, texts
 
 
 def test_near_copy_groups_equal_all_pairs(spark):
@@ -61,6 +61,51 @@ def _clauses(line: str) -> list[tuple[str, ...]]:
     return [c for c in out if c]
 
 
+def _one_word_apart(a: list[str], b: list[str]) -> bool:
+    """Whether one changed, added or missing word, at most a fifth of the longer line, is all that differs."""
+    if max(len(a), len(b)) < 5 or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    long, short = (a, b) if len(a) > len(b) else (b, a)
+    return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def _variants(line: str) -> set[tuple]:
+    """The words of a line as it is and without each small clause."""
+    clauses = _clauses(line)
+    total = sum(map(len, clauses))
+    cuts = [clauses[:k] + clauses[k + 1 :] for k, c in enumerate(clauses) if total >= 5 and len(c) <= 0.2 * total]
+    return {tuple(w for c in kept for w in c) for kept in [clauses, *cuts]}
+
+
+def _near(a: str, b: str) -> bool:
+    one, two = a.lower().split(), b.lower().split()
+    numbers = [sorted(w for w in words if any(c.isdigit() for c in w)) for words in (one, two)]
+    if one == two:
+        return True
+    clauses = min(len(one), len(two)) >= 5 and not _variants(a).isdisjoint(_variants(b))
+    return numbers[0] == numbers[1] and (clauses or _one_word_apart(one, two))
+
+
+def _scan(rows: list[tuple]) -> dict:
+    """Each text without the lines that are near-equal to an earlier line that stays, or repeat any."""
+    seen, stays, expected = set(), [], {}
+    for i, text in rows:
+        kept = []
+        for line in (text or "").split("\n"):
+            words = tuple(line.lower().split())
+            if i is None or not words:
+                kept.append(line)
+                continue
+            if words not in seen and not any(_near(line, other) for other in stays):
+                kept.append(line)
+                stays.append(line)
+            seen.add(words)
+        expected[i] = None if text is None else "\n".join(kept)
+    return expected
+
+
 def test_repeated_lines_equal_scan_in_order(spark):
     base = prose(7, 12)
     first = base.split(", ")[0]
@@ -72,41 +117,16 @@ def test_repeated_lines_equal_scan_in_order(spark):
         (5, prose(8, 30, 30)),
         (6, None),
         (7, ""),
-        (None, base),
         (8, "new line of five words\nnew line of five words"),
     ]
-    seen: set[tuple] = set()
-    expected = {}
-    for i, text in rows:
-        kept = []
-        for line in (text or "").split("\n"):
-            clauses = _clauses(line)
-            total = sum(map(len, clauses))
-            own = [tuple(clauses)] + [
-                tuple(clauses[:k] + clauses[k + 1 :]) for k, c in enumerate(clauses) if total >= 5 and len(c) <= 0.2 * total
-            ]
-            if i is None or total == 0 or seen.isdisjoint(own):
-                kept.append(line)
-            if i is not None and total:
-                seen.update(own)
-        expected[i] = None if text is None else "\n".join(kept)
-    found = drop_repeated_lines(documents(spark, rows)).collect()
-    assert {r.doc_id: r.text for r in found} == expected
+    expected = _scan(rows)
+    found = drop_repeated_lines(documents(spark, [*rows, (None, base)])).collect()
+    assert {r.doc_id: r.text for r in found} == {**expected, None: base}
     assert expected[5] == "" and expected[8] == ""
     docs = documents(spark, [])
     assert remove_repeated_lines(spark, docs, "").columns == docs.columns
 
 
-def _one_word_apart(a: list[str], b: list[str]) -> bool:
-    """Whether one changed, added or missing word, at most a fifth of the longer line, is all that differs."""
-    if max(len(a), len(b)) < 5 or abs(len(a) - len(b)) > 1:
-        return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    long, short = (a, b) if len(a) > len(b) else (b, a)
-    return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
-
-
 def test_lines_with_one_other_word_go(spark):
     lines = []
     for seed, size in enumerate((2, 4, 5, 6, 7, 8, 9, 10, 17, 40)):
@@ -116,13 +136,28 @@ def test_lines_with_one_other_word_go(spark):
             lines += [words[:k] + ["other"] + words[k + 1 :], words[:k] + ["more"] + words[k:], words[:k] + words[k + 1 :]]
         lines.append(["two", *words[1:-1], "changes"])
     random.Random(3).shuffle(lines)
-    expected = [
-        (k, " ".join(line))
-        for k, line in enumerate(lines)
-        if not any(line == other or _one_word_apart(line, other) for other in lines[:k])
-    ]
-    found = drop_repeated_lines(documents(spark, [(k, " ".join(line)) for k, line in enumerate(lines)]))
-    assert [(r.doc_id, r.text) for r in found.orderBy("doc_id").collect() if r.text] == expected
+    rows = [(k, " ".join(line)) for k, line in enumerate(lines)]
+    found = drop_repeated_lines(documents(spark, rows))
+    assert {r.doc_id: r.text for r in found.collect()} == _scan(rows)
+
+
+def test_lines_unlike_all_that_stay_are_kept(spark):
+    words = prose(9, 11, 11).replace(",", "").split()
+    chain = [" ".join([f"new{'abcdefghijkl'[j]}" for j in range(k)] + words[k:]) for k in range(12)]  # one more word changes each time
+    numbers = [f"District number {k} of the old town" for k in range(6)] + ["District number 3 of the new town"]
+    clauses = [", ".join(prose(30 + k % 3 + j, 4, 4).replace(",", "") for j in range(6)) + "." for k in range(9)]
+    rows = list(enumerate([*chain, *numbers, *clauses]))
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert found == _scan(rows)
+    assert [bool(found[k]) for k in range(12)] == [k % 2 == 0 for k in range(12)]
+    assert [bool(found[k]) for k in range(12, 19)] == [True] * 6 + [False]
+
+
+def test_a_line_of_many_clauses_takes_linear_work(spark):
+    long = ", ".join(a + b + c for a in WORDS for b in WORDS for c in WORDS[:9])
+    rows = [(1, long), (2, "more, " + long), (3, "short")]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: long, 2: "", 3: "short"}
 
 
 def test_repeated_passages_equal_byte_scan(spark):
