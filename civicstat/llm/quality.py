@@ -31,6 +31,7 @@ from civicstat.llm.bytetext import (
     windows,
     word_spans,
 )
+from civicstat.llm.frames import unused_name
 from civicstat.sources.tables import load
 
 # The most frequent function words of each supported language.
@@ -266,4 +267,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose verdict is to keep them, with their columns as they are."""
-    return judge(docs, verdict="_verdict").where("_verdict.kept").drop("_verdict")
+    verdict = unused_name(docs, "_verdict")
+    return judge(docs, verdict=verdict).where(F.col(verdict)["kept"]).drop(verdict)
