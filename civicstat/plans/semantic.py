@@ -10,6 +10,7 @@ from it with DataFrame expressions, with no SQL text in between.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -48,7 +49,7 @@ class Fact:
     name: str
     column: str
     whole: bool = True
-    default_agg: str = "sum"
+    default_agg: str | None = "sum"  # None where values of different members have different units
     synonyms: tuple[str, ...] = ()
     description: str = ""
 
@@ -120,6 +121,7 @@ def _period(year_col: str, year_syn: tuple[str, ...]) -> tuple[Dimension, ...]:
     )
 
 
+MONTH_KEY = ("muni_code", "fiscal_year", "year_month")
 CAL_YEAR = ("年次", "calendar year")
 FISCAL_YEAR = ("年度", "fiscal year")
 
@@ -132,7 +134,7 @@ MODEL = SemanticModel(
             _period("cal_year", CAL_YEAR) + (
                 Dimension("sex", "sex", True, ("性別", "men and women"), "総数", ("男", "女")),
             ),
-            (Fact("population", "persons", synonyms=("人口", "residents", "inhabitants")),),
+            (Fact("population", "persons", default_agg="avg", synonyms=("人口", "residents", "inhabitants")),),
             (Metric("total_population", "population", synonyms=("all residents",), members=("sex", ("総数",))),),
         ),
         "vital": LogicalTable(
@@ -181,7 +183,7 @@ MODEL = SemanticModel(
             (
                 Fact("fires", "fire_count", synonyms=("件数", "火事の件数")),
                 Fact("damage", "damage_yen", synonyms=("損害額", "fire damage")),
-                Fact("burnt_area", "burnt_area", whole=False, synonyms=("焼損面積", "area burnt")),
+                Fact("burnt_area", "burnt_area", whole=False, default_agg=None, synonyms=("焼損面積", "area burnt")),
             ),
             (
                 Metric("fire_incidents_total", "fires", synonyms=("number of fires",)),
@@ -229,15 +231,58 @@ MODEL = SemanticModel(
             ),
             (Fact("yen", "spend_yen", synonyms=("支出", "household spending")),),
         ),
+        "tram_ops": LogicalTable(
+            "tram_ops", "tram_ops_monthly",
+            _period("fiscal_year", FISCAL_YEAR),
+            (
+                Fact("distance", "distance_1000km", whole=False, synonyms=("運転キロ数", "tram distance"),
+                     description="Distance run (thousand km)"),
+                Fact("route_length", "route_km", whole=False, default_agg="avg", synonyms=("営業路線", "route length")),
+                Fact("cars", "cars_owned", default_agg="avg", synonyms=("在籍車両数", "tram cars")),
+            ),
+            (Metric("tram_distance_total", "distance", synonyms=("distance run",)),),
+        ),
+        "jobs": LogicalTable(
+            "jobs", "jobs_monthly",
+            _period("fiscal_year", FISCAL_YEAR) + (
+                Dimension("indicator", "kind", True, ("有効求人倍率", "就職率", "充足率", "job market")),
+            ),
+            (Fact("ratio", "ratio", whole=False, default_agg="avg", synonyms=("比率", "job openings ratio")),),
+        ),
+        "water": LogicalTable(
+            "water", "water_yearly",
+            _period("fiscal_year", FISCAL_YEAR)[:-1] + (Dimension("purpose", "purpose", True, ("用途", "use of water")),),
+            (
+                Fact("connections", "connections", synonyms=("延戸(件)数", "water connections")),
+                Fact("volume", "volume_m3", synonyms=("水量", "water volume")),
+            ),
+            (Metric("water_volume_total", "volume", synonyms=("all water",)),),
+        ),
+        "art": LogicalTable(
+            "art", "art_monthly",
+            _period("fiscal_year", FISCAL_YEAR),
+            (Fact("visitors", "visitors", synonyms=("入館者総数", "art museum visitors")),),
+        ),
     },
     relationships=(
-        Relationship(
-            "museum_to_zoo", "museum", ("muni_code", "fiscal_year", "year_month"),
-            "zoo", ("muni_code", "fiscal_year", "year_month"),
-        ),
+        Relationship("museum_to_zoo", "museum", MONTH_KEY, "zoo", MONTH_KEY),
+        # Every monthly table knows the population of its months; this links any two of them.
+        *[
+            Relationship(f"{name}_to_pop", name, ("muni_code", "year_month"), "pop", ("muni_code", "year_month"))
+            for name in (
+                "vital", "tram", "tram_ops", "airport", "waste", "fire", "accidents", "museum", "zoo", "art", "spend", "jobs"
+            )
+        ],
+        *[
+            Relationship(f"water_to_{name}", "water", ("muni_code", "fiscal_year"), name, ("muni_code", "fiscal_year"))
+            for name in ("tram", "tram_ops", "airport", "waste", "museum", "zoo", "art", "jobs")
+        ],
     ),
 )
 
+# The tables whose measure cells are audited.
+AUDITED = ("pop", "vital", "tram", "airport", "waste", "fire", "accidents", "museum", "zoo", "spend")
+
 
 def _agg(fn: str, value: Column) -> Column:
     if fn == "sum":
@@ -310,6 +355,83 @@ def related_query(
     return sides[0].join(sides[1], dimensions, how)
 
 
+def join_keys(model: SemanticModel, start: str, end: str) -> dict[str, str]:
+    """The columns of table ``end`` that those of ``start`` equal, over the shortest chain of relationships.
+
+    Relationships hold in both directions. Tables between the two only hand
+    the columns on; a chain that loses one of them is none.
+    """
+    links: dict[str, list[tuple[str, dict[str, str]]]] = {}
+    for r in model.relationships:
+        links.setdefault(r.from_table, []).append((r.to_table, dict(zip(r.from_columns, r.to_columns))))
+        links.setdefault(r.to_table, []).append((r.from_table, dict(zip(r.to_columns, r.from_columns))))
+    reached = [(other, keys) for other, keys in links.get(start, ())]
+    seen = set()
+    for table, keys in reached:  # grows while it is read, nearest tables first
+        if table == end:
+            return keys
+        for other, step in links.get(table, ()):
+            if other != start and set(keys.values()) <= set(step) and (other, *sorted(keys)) not in seen:
+                seen.add((other, *sorted(keys)))
+                reached.append((other, {own: step[theirs] for own, theirs in keys.items()}))
+    raise ValueError(f"no declared relationship leads from {start} to {end}")
+
+
+def query_across(
+    spark: SparkSession,
+    data_dir: str,
+    model: SemanticModel,
+    facts: Mapping[str, Sequence[str]],
+    dimensions: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Facts of several tables side by side, joined as the model relates the tables.
+
+    ``facts`` names the facts wanted of each table; the dimensions are the
+    first table's. The result has the dimensions and a column
+    ``<table>_<fact>`` for each fact, under its default aggregation over the
+    periods that all tables have (with ``how="left"``, that the first has).
+
+    Each table is reduced to one row per key before it is joined, so no row
+    can repeat another table's values. A dimension that splits such a row,
+    like a category of the first table, is refused.
+    """
+    first, *others = facts
+    base = model.tables[first]
+    keys = {name: join_keys(model, first, name) for name in others}
+    grain = sorted(set().union(*keys.values())) if others else [base.dimension(d).column for d in dimensions]
+    fixed = {*grain, "muni_code", *(("cal_year", "fiscal_year") if "year_month" in grain else ())}
+    for name in dimensions:
+        if base.dimension(name).column not in fixed:
+            raise ValueError(f"{name} splits the rows that {first} shares with {', '.join(others)}")
+
+    def reduced(name: str, columns: Sequence[str], *more: Column) -> DataFrame:
+        table = model.tables[name]
+        sums = [
+            agg
+            for f in facts[name]
+            for agg in (F.sum(table.fact(f).value()).alias(f"{name}_{f}"), F.count(table.fact(f).value()).alias(f"{name}_{f}_n"))
+        ]
+        return load(spark, data_dir, table.table).groupBy(*columns).agg(*more, *sums)
+
+    shown = [F.max(base.dimension(d).column).alias(f"{d}_shown") for d in dimensions]
+    joined = reduced(first, grain, *shown)
+    for name in others:
+        side = reduced(name, list(keys[name].values()))
+        side = side.select(*[F.col(theirs).alias(own) for own, theirs in keys[name].items()], *side.columns[len(keys[name]):])
+        joined = joined.join(side, list(keys[name]), how)
+    totals = []
+    for name, wanted in facts.items():
+        for f in wanted:
+            fact, total = model.tables[name].fact(f), F.sum(f"{name}_{f}")
+            if fact.default_agg == "avg":
+                total = total.cast("double") / F.nullif(F.sum(f"{name}_{f}_n"), F.lit(0))
+            elif fact.default_agg != "sum":
+                raise ValueError(f"{f} has no default aggregation")
+            totals.append((total if fact.whole else total.cast("double")).alias(f"{name}_{f}"))
+    return joined.groupBy(*[F.col(f"{d}_shown").alias(d) for d in dimensions]).agg(*totals)
+
+
 def logical_tram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed view of the tram table: dimensions and integer facts for every raw row."""
     return logical_table(spark, data_dir, MODEL, "tram")
@@ -330,7 +452,7 @@ def measure_cast_audit(spark: SparkSession, data_dir: str, model: SemanticModel
     or invalid; counts are per table and column, and add up to the row count.
     """
     parts = []
-    for lt in model.tables.values():
+    for lt in (model.tables[name] for name in AUDITED):
         columns = sorted({f.column for f in lt.facts})
         df = load(spark, data_dir, lt.table).select(*columns)
         long = df.unpivot([], columns, "column_name", "cell").select(
@@ -450,7 +572,7 @@ FROM {table}"""
 
 
 MEASURE_CAST_AUDIT_SQL = "\nUNION ALL".join(
-    _audit_sql(lt.table, c) for lt in MODEL.tables.values() for c in sorted({f.column for f in lt.facts})
+    _audit_sql(MODEL.tables[name].table, c) for name in AUDITED for c in sorted({f.column for f in MODEL.tables[name].facts})
 )
 
 KEY_VIOLATIONS_SQL = """
