@@ -32,6 +32,7 @@ MAX_ARTICLE_LINK_DENSITY = 0.5
 SHORT_CHARS = 70
 LONG_CHARS = 200
 STOP_LOW, STOP_HIGH = 0.15, 0.25
+STOP_KNOWN = 0.08  # share in a page's unlinked text from which its language is one with known stop words
 STOP_WORDS = frozenset(" ".join(COMMON_WORDS.values()).split())
 
 MARKUP = re.compile(
@@ -61,9 +62,14 @@ LEFT_OUT_NAMES = frozenset(
     "promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget widgets".split()
 )
+STATES = frozenset("has is no not with without".split())
+BOXES = frozenset("widget widgets".split())
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
+WHOLE_PAGE = ("html", "body", "article", "main")
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
@@ -74,7 +80,7 @@ class Block(NamedTuple):
 def _left_out(name: str, rest: str, in_article: bool) -> bool:
     if name in LEFT_OUT or (name == "header" and not in_article):
         return True
-    if not rest or name in ("html", "body", "article", "main"):
+    if not rest or name in WHOLE_PAGE:
         return False
     for key, value in ATTRIBUTE.findall(rest):
         key, value = key.lower(), value.strip("\"'").lower()
@@ -84,8 +90,21 @@ def _left_out(name: str, rest: str, in_article: bool) -> bool:
             return True
         if key == "style" and "display:none" in value.replace(" ", ""):
             return True
-        if key in ("class", "id") and not LEFT_OUT_NAMES.isdisjoint(NAME_PARTS.findall(value)):
-            return True
+    return False
+
+
+def _named_left_out(rest: str) -> bool:
+    """Whether a class or id names a part that is left out.
+
+    Names such as ``has-sidebar`` tell what else a page has, and page builders
+    call every box a widget of theirs; neither says what the element is.
+    """
+    for key, value in ATTRIBUTE.findall(rest):
+        if key.lower() in ("class", "id"):
+            for name in value.strip("\"'").lower().split():
+                first, *others = NAME_PARTS.findall(name) or [""]
+                if first in LEFT_OUT_NAMES or (first not in STATES and not (LEFT_OUT_NAMES - BOXES).isdisjoint(others)):
+                    return True
     return False
 
 
@@ -114,6 +133,12 @@ def blocks_of(html: str) -> list[Block]:
     heading = False
     place = 0
 
+    def holds_article(k: int) -> bool:
+        """Whether an element has the page's article or most of its markup inside, whatever its name says."""
+        end = ends.get(k, k)
+        inside = any((t["name"] or "").lower() in ("article", "main") for t in tags[k + 1 : end])
+        return inside or tags[end].start() - tags[k].end() > len(html) / 2
+
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
@@ -145,7 +170,10 @@ def blocks_of(html: str) -> list[Block]:
             links = 0 if tag["end"] else 1
         elif name in ("article", "main"):
             articles = max(articles + (-1 if tag["end"] else 1), 0)
-        elif name and not tag["end"] and name not in VOID and _left_out(name, tag["rest"] or "", articles > 0):
+        elif name and not tag["end"] and name not in VOID and (
+            _left_out(name, tag["rest"] or "", articles > 0)
+            or (name not in WHOLE_PAGE and tag["rest"] and _named_left_out(tag["rest"]) and not holds_article(k))
+        ):
             # An element that is never closed is taken to end at the next tag.
             if k in ends:
                 k = ends[k]
@@ -158,17 +186,28 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Main text, not main text, or None for too short to tell."""
+def _stop_share(blocks: list[Block]) -> float:
+    words = [w for b in blocks for w in b.text.lower().split()]
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def _first_pass(block: Block, has_stop_words: bool) -> bool | None:
+    """Main text, not main text, or None for too short to tell.
+
+    In a language whose stop words are not known, length and links decide.
+    """
     density = block.linked / len(block.text)
     if block.in_article:
         return True if density <= MAX_ARTICLE_LINK_DENSITY else None
     if density > MAX_LINK_DENSITY:
         return False
-    if len(block.text) < SHORT_CHARS:
+    # Scripts that set no blanks between words say as much in half the characters.
+    spaced = block.text.count(" ") * 15 > len(block.text)
+    if len(block.text) < (SHORT_CHARS if spaced else SHORT_CHARS // 2):
         return None
-    words = block.text.lower().split()
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
+    if not has_stop_words:
+        return True
+    stops = _stop_share([block])
     if stops >= STOP_HIGH or (stops >= STOP_LOW and len(block.text) >= LONG_CHARS):
         return True
     return None if stops >= STOP_LOW else False
@@ -179,7 +218,9 @@ def main_text(html: str | None) -> str:
     blocks = blocks_of(html or "")
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
-    labels = [_first_pass(b) for b in blocks]
+    prose = [b for b in blocks if b.linked <= MAX_LINK_DENSITY * len(b.text)]
+    has_stop_words = any(b.in_article for b in blocks) or _stop_share(prose) >= STOP_KNOWN
+    labels = [_first_pass(b, has_stop_words) for b in blocks]
     before, last = [], False
     for label in labels:
         before.append(last)

@@ -72,6 +72,23 @@ def test_page_text_by_block_rules():
     assert main_text(f"<noscript><p>{PROSE}</p>") == PROSE  # an element that never closes hides nothing
 
 
+JAPANESE = "市の路面電車は、平日の朝に最も多くの人を運びます。車両は十年ごとに新しくなり、古いものは博物館で見ることができます。"
+RUSSIAN = "Городской трамвай перевозит больше всего людей утром в будние дни, а старые вагоны можно увидеть в музее."
+
+
+def test_page_text_in_languages_without_stop_words():
+    # Made-up pages without an article element.
+    for text in (JAPANESE, RUSSIAN):
+        page = f"<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><h1>Tram</h1><p>{text}<p>1903<p>{text}<div class=footer>x {text}</div>"
+        assert main_text(page) == f"Tram\n{text}\n1903\n{text}"
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    body = f"<article><div class='elementor-widget'><p>{PROSE}</div><div class='cookie-notice'>We use them</div><p>Last.</article>"
+    for wrapper in ("has-sidebar", "elementor-widget", "page social", "is-widget-ready no-comments"):
+        assert main_text(f"<body><div class='{wrapper}'>{body}</div><div id=site-footer>f</div>") == f"{PROSE}\nLast."
+
+
 def test_page_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (None, "<p"), (2, "")], "page_id long, html string")
     assert [r.text for r in extract_main_text(pages).collect()].count("") >= 3
