@@ -11,7 +11,6 @@ one request at a time.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 

@@ -98,7 +98,7 @@ def load_large_csv(spark: SparkSession, path: str, output: str, part_bytes: int
     parts = -(-size // part)
     with system.open_input_file(file) as source:
         header = next(_records(source, 0, 1, False), []) if size else []
-    names = ["record_no", *unique_names([name.lstrip("﻿") for name in header])]
+    names = ["record_no", *unique_names([name.lstrip("\ufeff") for name in header])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, file = open_folder(path)

@@ -45,7 +45,7 @@ def test_a_record_longer_than_many_parts_and_blank_lines(spark, scratch_dir):
 
 
 def test_header_alone_and_empty_file(spark, scratch_dir):
-    only = load_large_csv(spark, _file(scratch_dir, "﻿a,b\r\n"), os.path.join(scratch_dir, "header"))
+    only = load_large_csv(spark, _file(scratch_dir, "\ufeffa,b\r\n"), os.path.join(scratch_dir, "header"))
     assert only.columns == ["record_no", "a", "b"] and only.count() == 0
     empty = load_large_csv(spark, _file(scratch_dir, ""), os.path.join(scratch_dir, "empty"))
     assert empty.columns == ["record_no"] and empty.count() == 0
