@@ -16,31 +16,33 @@ run again leaves no trace in the result.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicstat.llm.fragments import encode_by_fragment, text_slices
 from civicstat.llm.frames import stored
 from civicstat.llm.tokens import load_tokenizer
 from civicstat.session import work_dir
+from civicstat.sources.storage import open_folder
 from civicstat.sources.tables import load
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
-KNOWN_FRAGMENTS = 1 << 19  # fragments remembered by a task before it starts afresh
 GROUP_TEXTS = 200
+GROUP_FRAGMENTS = 200
 
-# This tokenizer drops white space, so no token reaches across a blank or a break.
-FRAGMENT = re.compile(r"[^ \n]+")
+# A character that is always a token of its own; it parts fragments that are encoded together.
+MARK = "\x01"
+WORD_AND_SIGNS = r"^(\pL+)([!-/:-@\[-`{-~]+)$"
 
 PLACES = "doc_id long, file string, shard int, first long, n_tokens long"
 
@@ -65,8 +67,9 @@ class SequenceWriter:
         first = self.written + self.held
         self.waiting.append(ids)
         self.held += len(ids)
-        if self.held >= self.length * BATCH_SEQUENCES:
-            self._flush(self.held // self.length * self.length)
+        whole = self.length * BATCH_SEQUENCES
+        if self.held >= whole:
+            self._flush(self.held // whole * whole)
         return first
 
     def _flush(self, count: int) -> None:
@@ -89,20 +92,53 @@ class SequenceWriter:
         self.writer.close()
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's URI (local, HDFS or an object store) and the path in it."""
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+class SequenceFile:
+    """A file of equally long sequences, mapped into memory: reading one copies nothing."""
 
+    def __init__(self, path: str) -> None:
+        self.batches = list(pa.ipc.open_stream(pa.memory_map(path)))
 
-def encode_texts(tokenizer, texts: list[str | None], known: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
-    """Ids of each text; every different fragment between blanks is encoded once."""
-    cut = [FRAGMENT.findall(x) if x else [] for x in texts]
-    if len(known) > KNOWN_FRAGMENTS:
-        known.clear()
-    new = [x for x in set().union(*cut) if x not in known]
-    known.update((x, e.ids) for x, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-    for fragments in cut:
-        yield np.fromiter(chain.from_iterable(map(known.__getitem__, fragments)), np.uint16)
+    def __len__(self) -> int:
+        return sum(b.num_rows for b in self.batches)
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and mask of sequence ``k``, as views of the file."""
+        if not 0 <= k < len(self):
+            raise IndexError(k)
+        batch = self.batches[k // BATCH_SEQUENCES]  # all but the last are full
+        ids, mask = (batch.column(c).slice(k % BATCH_SEQUENCES, 1).flatten().to_numpy() for c in (0, 1))
+        return ids, mask
+
+
+def encode_fragments(tokenizer, fragments: pa.Array) -> pa.ListArray:
+    """The ids of every fragment, many of them encoded together with marks in between."""
+    texts = fragments.to_pylist()
+    if pc.any(pc.match_substring(fragments, MARK)).as_py():
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([e.ids for e in found], pa.list_(pa.uint16()))
+    (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
+    groups = [f" {MARK} ".join([*texts[k : k + GROUP_FRAGMENTS], ""]) for k in range(0, len(texts), GROUP_FRAGMENTS)]
+    encoded = tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+    ids = np.concatenate([np.array(e.ids, np.uint16) for e in encoded] or [np.zeros(0, np.uint16)])
+    ends = np.flatnonzero(ids == mark)
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[ids != mark]))
+
+
+def encode_texts(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's ids end.
+
+    This tokenizer drops white space, so no token reaches across a blank or a
+    line break, and every different fragment between them is encoded once. Nor
+    does one reach from a word into the signs that end it.
+    """
+
+    def encode(fragments: pa.Array) -> pa.ListArray:
+        apart = pc.replace_substring_regex(fragments, WORD_AND_SIGNS, r"\1 \2")
+        return encode_by_fragment(apart, lambda x: encode_fragments(tokenizer, x))
+
+    ids = encode_by_fragment(pc.replace_substring(texts, "\n", " "), encode)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
 
 
 def write_token_files(
@@ -128,29 +164,27 @@ def write_token_files(
         tokenizer = load_tokenizer(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER))
         system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
-        known: dict[str, np.ndarray] = {}
         reports = []
         with system.open_output_stream(f"{path}/{name}") as sink:
             writer = SequenceWriter(sink, length)
             for batch in chain([first_batch], batches):
-                firsts, sizes = [], []
-                for begin in range(0, batch.num_rows, GROUP_TEXTS):
-                    for ids in encode_texts(tokenizer, batch.column(1).slice(begin, GROUP_TEXTS).to_pylist(), known):
-                        firsts.append(writer.add(np.append(ids, np.uint16(end_id))))
-                        sizes.append(len(ids) + 1)
-                n = len(sizes)
-                reports.append(
-                    pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0),
-                            pa.array([name] * n),
-                            pa.array([shard] * n, pa.int32()),
-                            pa.array(firsts, pa.int64()),
-                            pa.array(sizes, pa.int64()),
-                        ],
-                        names=["doc_id", "file", "shard", "first", "n_tokens"],
+                for rows in text_slices(batch, 1):
+                    ids, ends = encode_texts(tokenizer, rows.column(1))
+                    first = writer.add(np.insert(ids, ends, end_id))
+                    sizes = np.diff(ends, prepend=0) + 1
+                    n = len(sizes)
+                    reports.append(
+                        pa.RecordBatch.from_arrays(
+                            [
+                                rows.column(0),
+                                pa.array([name] * n),
+                                pa.array([shard] * n, pa.int32()),
+                                pa.array(first + np.cumsum(sizes) - sizes, pa.int64()),
+                                pa.array(sizes, pa.int64()),
+                            ],
+                            names=["doc_id", "file", "shard", "first", "n_tokens"],
+                        )
                     )
-                )
             writer.close()
         yield from reports  # only after the file is complete
 

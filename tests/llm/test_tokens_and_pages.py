@@ -6,11 +6,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from civicstat.llm.page_text import extract_main_text, main_text
 from civicstat.llm.pieces import decode_pieces, encode_pieces, model_path
-from civicstat.llm.token_files import TOKENIZER, read_token_files, write_token_files
+from civicstat.llm.token_files import BATCH_SEQUENCES, TOKENIZER, SequenceFile, SequenceWriter, encode_texts
+from civicstat.llm.token_files import read_token_files, write_token_files
 from civicstat.llm.tokens import TOKENIZER as COUNTING
 from civicstat.llm.tokens import count_long, count_tokens, load_tokenizer
 from civicstat.session import work_dir
@@ -45,9 +48,36 @@ def test_token_files_round_trip_in_order(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_any_sequence_of_a_mapped_file_is_read_without_copying(tmp_path):
+    path = str(tmp_path / "tokens.arrows")
+    ids = np.arange(4 * BATCH_SEQUENCES * 2 + 6, dtype=np.uint16)
+    with pa.OSFile(path, "wb") as sink:
+        writer = SequenceWriter(sink, 4)
+        assert [writer.add(part) for part in np.split(ids, [3, 1500])] == [0, 3, 1500]
+        writer.close()
+    file = SequenceFile(path)
+    assert len(file) == 2 * BATCH_SEQUENCES + 2
+    before = pa.total_allocated_bytes()
+    for k in (0, BATCH_SEQUENCES - 1, BATCH_SEQUENCES, 2 * BATCH_SEQUENCES):
+        found, mask = file[k]
+        assert found.tolist() == ids[4 * k : 4 * k + 4].tolist() and mask.all()
+        assert not found.flags.owndata and pa.total_allocated_bytes() == before
+    assert [x.tolist() for x in file[len(file) - 1]] == [[*ids[-2:].tolist(), 0, 0], [1, 1, 0, 0]]
+    with pytest.raises(IndexError):
+        file[len(file)]
+
+
+def test_ids_of_texts_with_the_mark_between_fragments():
+    tokenizer = _library(TOKENIZER)
+    rows = ["a\x01b \x01", "It's 10<|endoftext|> x", None, "", " \n "]
+    for kept in (rows, rows[1:]):  # with and without the mark in the batch
+        ids, ends = encode_texts(tokenizer, pa.array(kept))
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [tokenizer.encode(x or "").ids for x in kept]
+
+
 def test_piece_ids_equal_the_library_and_decode(spark):
     library = SentencePieceProcessor(model_file=model_path())
-    extra = [(200, "a" * 500 + "  b\n\tc"), (201, "▁x <s> <0x0A>"), (202, "=-" * 90), (203, "².;² _a_b")]
+    extra = [(200, "a" * 500 + "  b\n\tc"), (201, "▁x <s> <0x0A>"), (202, "=-" * 90), (203, "².;² _a_b"), (204, " a▁ b "), (205, "\0 ☃☃")]
     encoded = encode_pieces(documents(spark, texts() + extra))
     for row in decode_pieces(encoded).collect():
         assert row.ids == library.encode(row.text or "")
