@@ -5,12 +5,15 @@ weighted Jaccard similarity of at least 0.8 with the item over five-word
 shingles. A shingle that items of different wording share (a common
 instruction, say) weighs less than one that belongs to a single wording. A
 shingle that the item lacks weighs at most as much as the item's own do on
-average, so a changed word counts alike in common and in unique items.
+average, so a changed word counts alike in common and in unique items. An item
+of fewer than five words is one shingle and must stand in the text as it is.
+In scripts without blanks between words, every character counts as a word.
 
 Such a window shares shingles with its item, so a scan of all shingles of all
 documents against the benchmark's leaves the few places to look at, each with
-the window's start and length. Every window and item gets a 128-bit SimHash
-of its weighted shingles. The fingerprints are joined by Hamming blocks: of
+the window's start and length and the wordings that led there. Every window
+and item gets a 128-bit SimHash of its weighted shingles. The fingerprints of
+a window and of the wordings that led to it are joined by Hamming blocks: of
 32 blocks of four bits, two fingerprints that differ in at most 31 bits have
 at least one in common. What the blocks bring together is then measured
 exactly. All of it is built-in Spark functions.
@@ -18,6 +21,8 @@ exactly. All of it is built-in Spark functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +34,17 @@ MIN_SIMILARITY = 0.8
 RADIUS = 31
 SEEDS = (17, 71)  # one per 64 bits of a fingerprint
 BLOCK_BITS = 4
+STAGE_WORDS = 4  # shorter items stand in clean texts by chance
+UNSPACED = r"([\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}])"
 
 
 def _words(text: str) -> str:
-    return f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+', -1), w -> w <> '')"
+    spaced = f"regexp_replace(lower({text}), '{UNSPACED}', ' $1 ')"
+    return f"filter(split({spaced}, '[^\\\\p{{L}}\\\\p{{N}}]+', -1), w -> w <> '')"
 
 
-def _shingles(words: str) -> str:
-    """One hash for every run of five words, in order; no shingle for fewer words."""
-    k = SHINGLE_WORDS
+def _runs(words: str, k: int) -> str:
+    """One hash for every run of ``k`` words, in order; none for fewer words."""
     return (
         f"CASE WHEN size({words}) >= {k} THEN "
         f"transform(sequence(1, size({words}) - {k - 1}), i -> xxhash64(slice({words}, i, {k}))) "
@@ -45,6 +52,14 @@ def _shingles(words: str) -> str:
     )
 
 
+def _shingles(words: str) -> str:
+    """The runs of five words; fewer words are one shingle together."""
+    return (
+        f"CASE WHEN size({words}) BETWEEN 1 AND {SHINGLE_WORDS - 1} THEN array(xxhash64({words})) "
+        f"ELSE {_runs(words, SHINGLE_WORDS)} END"
+    )
+
+
 def _fingerprint(shingles: str, weights: str, seed: int) -> str:
     """SimHash over weighted shingles: each bit is the sign of a weighted vote."""
     votes = (
@@ -86,38 +101,45 @@ def _with_fingerprint(df: DataFrame) -> DataFrame:
 
 
 def leaked_items(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, min_words: int = 1
 ) -> DataFrame:
     """(doc_id, item_id, first_word, similarity) of every leak, its best window only.
 
     Words are runs of letters and digits in lower case, so punctuation, case
-    and white space do not hide a leak. Null and empty texts leak nothing,
-    and an item of fewer than five words has no shingle to be found by. Rows
-    without an id take no part. Equal items are all reported.
+    and white space do not hide a leak. Null and empty texts leak nothing, and
+    items of fewer than ``min_words`` words are not looked for. Rows without an
+    id take no part. Equal items are all reported.
     """
     texts = docs.select(F.col("doc_id").alias("doc"), F.col("text")).where("doc_id is not null and text is not null")
     items = (
         benchmark.where("item_id is not null and text is not null")
         .select(F.col("item_id").alias("item"), F.expr(_words("text")).alias("words"))
+        .where(F.size("words") >= max(min_words, 1))
         .select("item", F.size("words").alias("length"), F.expr(_shingles("words")).alias("shingles"))
-        .where("size(shingles) > 0")
+        .withColumn("wording", F.xxhash64("shingles"))
         .distinct()
     )
-    places = items.select(
-        F.xxhash64("shingles").alias("wording"), "length", F.posexplode("shingles").alias("place", "shingle")
-    )
+    places = items.select("wording", "length", F.posexplode("shingles").alias("place", "shingle"))
     weight = places.groupBy("shingle").agg((1 / F.countDistinct("wording")).alias("weight"))
 
-    # Where a window of an item's length could hold the item.
-    spots = places.groupBy("shingle", "length", "place").agg(F.lit(1).alias("one")).drop("one")
+    # Where a window of an item's length could hold the item. Runs of fewer than
+    # five words matter only in the lengths, four at most, that short items have.
+    spots = places.distinct()
+    short = items.where(F.col("length") < SHINGLE_WORDS).select("length").distinct().collect()
+    words = texts.select("doc", F.expr(_words("text")).alias("words"))
+    runs = [
+        words.select("doc", F.posexplode(F.expr(_runs("words", k))).alias("at", "shingle"))
+        for k in (SHINGLE_WORDS, *(row.length for row in short))
+    ]
     found = (
-        texts.select("doc", F.expr(_words("text")).alias("words"))
-        .select("doc", F.posexplode(F.expr(_shingles("words"))).alias("at", "shingle"))
+        reduce(DataFrame.union, runs)
         .join(spots, "shingle")
-        .select("doc", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length")
-        .distinct()
+        .groupBy("doc", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "length")
+        .agg(F.collect_set("wording").alias("wordings"))
+    )
+    wanted = stored(
+        found.groupBy("doc").agg(F.collect_list(F.struct("start", "length", "wordings")).alias("spots")), "spots"
     )
-    wanted = stored(found.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("spots")), "spots")
 
     cut = (
         texts.join(wanted, "doc")
@@ -126,22 +148,25 @@ def leaked_items(
             "doc",
             F.explode(
                 F.expr(
-                    "transform(spots, s -> struct(s.start AS start, s.length AS length, "
+                    "transform(spots, s -> struct(s.start AS start, s.length AS length, s.wordings AS wordings, "
                     "slice(words, s.start + 1, s.length) AS words))"
                 )
             ).alias("window"),
         )
-        .select("doc", "window.start", "window.length", F.expr(_shingles("window.words")).alias("shingles"))
+        .select("doc", "window.*")
+        .withColumn("shingles", F.expr(_shingles("words")))
     )
-    windows = stored(_weighted(cut, ["doc", "start", "length"], weight), "windows")
-    known = _weighted(items, ["item", "length"], weight)
+    windows = stored(_weighted(cut, ["doc", "start", "length", "wordings"], weight), "windows")
+    known = _weighted(items, ["item", "wording"], weight)
 
-    left = _with_fingerprint(windows).drop("shingles", "weights")
+    left = _with_fingerprint(windows).select(
+        "doc", "start", "length", "block", "f0", "f1", F.explode("wordings").alias("wording")
+    )
     right = _with_fingerprint(known).select(
-        "item", "length", "block", F.col("f0").alias("g0"), F.col("f1").alias("g1")
+        "item", "wording", "block", F.col("f0").alias("g0"), F.col("f1").alias("g1")
     )
     near = (
-        left.join(right, ["length", "block"])
+        left.join(right, ["wording", "block"])
         .where(f"bit_count(f0 ^ g0) + bit_count(f1 ^ g1) <= {RADIUS}")
         .select("doc", "start", "length", "item")
         .distinct()
@@ -187,8 +212,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_leaking_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in which no benchmark item was found."""
+    """The documents in which no benchmark item of four or more words was found."""
     gone = unused_name(docs, "_leak")
-    leaks = leaked_items(docs, load(spark, data_dir, "benchmark"))
+    leaks = leaked_items(docs, load(spark, data_dir, "benchmark"), min_words=STAGE_WORDS)
     leaking = stored(leaks.select(F.col("doc_id").alias(gone)).distinct(), "leaking")
     return docs.join(leaking, docs["doc_id"] == leaking[gone], "left_anti")
