@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 23
 
 
 def text_slices(batch: pa.RecordBatch, place: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Encode text to SentencePiece ids and back, matching pieces by suffix array.
 
 Texts are cut before blanks and between letters and other signs, where no
-piece of the model reaches across, and each different cut is encoded once. The new cuts of a block are joined to one text and indexed by a
-suffix array; a binary search per vocabulary piece gives the range of all its
+piece of the model reaches across, and each different cut of a batch is
+encoded once. These cuts are joined to one text and indexed by a suffix array; a binary search per vocabulary piece gives the range of all its
 occurrences. These are the edges of a graph over the text's positions. Sorted
 by position they are relaxed: as the model is a byte-pair one, the adjacent
 pair whose edge has the best score is joined first, the leftmost of equals,
@@ -20,10 +20,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicstat.llm.fragments import encode_by_fragment, text_slices
 from civicstat.llm.frames import unused_name
 from civicstat.sources.tables import load
 
@@ -31,8 +33,7 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 # Blanks with the letters and digits, or the other characters, that follow them.
 CUTS = re.compile(rf"{BLANK}*[^\W_²]+|{BLANK}*(?:[^\w{BLANK}]|[_²])+|{BLANK}+")
-SLICE_CHARS = 1 << 21  # characters whose new cuts are indexed together
-KNOWN_CUTS = 1 << 19  # encoded cuts remembered by a task before it starts afresh
+BLOCK_CUTS = 1 << 16  # different cuts that are indexed together
 LONG_CUT = 48  # cuts beyond this length are relaxed one by one
 NO_EDGE = np.int64(1 << 40)
 
@@ -45,14 +46,16 @@ class PieceEncoder:
 
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         ids = [i for i in range(size) if i not in special]
         pieces = [model.id_to_piece(i) for i in ids]
         if any(CUTS.match(p).end() < len(p) for p in pieces):
             raise ValueError("pieces of this model cross the places where texts are cut")
-        self.texts = {i: p.encode() for i, p in zip(ids, pieces)}
-        self.texts |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        contents = [b""] * (size + 1)  # the last stands for ids that the model lacks
+        for i, content in chain(zip(ids, map(str.encode, pieces)), zip(self.byte_ids, (bytes([b]) for b in range(256)))):
+            contents[i] = content
+        self.contents = pa.array(contents, pa.binary())
         self.ids = np.array(ids, np.int64)
         self.lengths = np.array([len(p) for p in pieces], np.int64)
         self.width = int(self.lengths.max())
@@ -66,7 +69,6 @@ class PieceEncoder:
         for k, piece in enumerate(pieces):
             low[k, : len(piece)] = high[k, : len(piece)] = self.codes[[ord(c) for c in piece]]
         self.low, self.high = self._keys(low), self._keys(high)
-        self.known: dict[str, list[int]] = {}
 
     def _keys(self, rows: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(rows).view(f"S{2 * self.width}").ravel()
@@ -87,8 +89,8 @@ class PieceEncoder:
         piece = piece[by_place]
         return keys[by_place], self.ranks[piece], self.ids[piece]
 
-    def _learn(self, cuts: list[str]) -> None:
-        """Encode cuts not seen before."""
+    def _encode_cuts(self, cuts: list[str]) -> pa.ListArray:
+        """Ids of each of the different cuts."""
         text = "\0".join(cuts)
         keys, ranks, ids = self._edges(text)
         sizes = np.array([len(c) for c in cuts])
@@ -137,19 +139,17 @@ class PieceEncoder:
         starts, ends = starts[order], ends[order]
         wanted = starts * step + ends - starts
         at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        found = np.where(keys[at] == wanted, ids[at], -1).tolist() if len(keys) else [-1] * len(starts)
-        edges = np.searchsorted(starts, np.append(begins, len(text) + 1)).tolist()
-        begins_at = starts.tolist()
-        for k, cut in enumerate(cuts):
-            own = found[edges[k] : edges[k + 1]]
-            if -1 in own:
-                places = begins_at[edges[k] : edges[k + 1]]
-                own = list(
-                    chain.from_iterable(
-                        [i] if i >= 0 else [self.byte_ids[b] for b in text[p].encode()] for i, p in zip(own, places)
-                    )
-                )
-            self.known[cut] = own
+        found = np.where(keys[at] == wanted, ids[at], -1) if len(keys) else np.full(len(starts), -1)
+
+        # A character without a piece gives way to the ids of its bytes.
+        missing = found < 0
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")[starts[missing]]
+        sizes = np.ones(len(found), np.int64)
+        sizes[missing] += np.searchsorted([0x80, 0x800, 0x10000], letters, side="right")
+        found, missing = np.repeat(found, sizes), np.repeat(missing, sizes)
+        found[missing] = self.byte_ids[np.frombuffer(letters.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        edges = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, np.append(begins, len(text) + 1))]
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(found, pa.int32()))
 
     def _relax_long(self, begin: int, size: int, keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same joining order for one long cut, with a queue of its candidate edges."""
@@ -182,31 +182,46 @@ class PieceEncoder:
         starts = np.flatnonzero(np.frombuffer(alive, np.uint8))
         return starts + begin, np.append(starts[1:], size) + begin
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def _encode_marked(self, texts: list[str]) -> pa.ListArray:
+        """Ids of texts whose blanks are marked."""
+        cut = pa.array(map(CUTS.findall, texts), pa.list_(pa.string()))
+        numbered = cut.values.dictionary_encode()
+        if not len(numbered):
+            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+        cuts = numbered.dictionary.to_pylist()
+        blocks = [self._encode_cuts(cuts[k : k + BLOCK_CUTS]) for k in range(0, len(cuts), BLOCK_CUTS)]
+        ids = pa.concat_arrays(blocks).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cut.offsets), ids.values)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; a null text has none."""
-        group: list[list[str]] = []
-        held = 0
-        for text in texts:
-            group.append(CUTS.findall(BLANK + text.replace(" ", BLANK)) if text else [])
-            held += len(text or "")
-            if held >= SLICE_CHARS:
-                yield from self._encode_cuts(group)
-                group, held = [], 0
-        yield from self._encode_cuts(group)
-
-    def _encode_cuts(self, group: list[list[str]]) -> Iterator[list[int]]:
-        if len(self.known) > KNOWN_CUTS:
-            self.known = {}
-        new = [cut for cut in set().union(*group) if cut not in self.known]
-        if new:
-            self._learn(new)
-        for cuts in group:
-            yield list(chain.from_iterable(map(self.known.__getitem__, cuts)))
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids; bytes that form no character become U+FFFD, other ids nothing."""
-        joined = b"".join([self.texts.get(i, b"") for i in ids]).decode(errors="replace")
-        return joined.replace(BLANK, " ").removeprefix(" ")
+        texts = pc.fill_null(texts, "")
+        # Blanks in a row can share a piece: such texts are not cut at each blank.
+        odd = pc.match_substring_regex(texts, f"^$|^ |  |{BLANK}")
+        whole = self._encode_marked([BLANK + x.replace(" ", BLANK) if x else "" for x in texts.filter(odd).to_pylist()])
+        if len(whole) == len(texts):
+            return whole
+        plain = encode_by_fragment(
+            texts.filter(pc.invert(odd)), lambda x: self._encode_marked([BLANK + f for f in x.to_pylist()])
+        )
+        if not len(whole):
+            return plain
+        places = np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([plain, whole]).take(pa.array(np.argsort(places)))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that form no character become U+FFFD, other ids nothing."""
+        offsets = pa.array(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))), pa.int32())
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+        last = len(self.contents) - 1
+        contents = self.contents.take(pa.array(np.where((flat < 0) | (flat > last), last, flat)))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, contents), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x.decode(errors="replace") for x in joined.to_pylist()], pa.string())
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, BLANK, " "), r"\A ", "", max_replacements=1)
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 def model_path(folder: str | None = None) -> str:
@@ -214,23 +229,29 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def encode_pieces(docs: DataFrame, text: str = "text", ids: str = "ids", folder: str | None = None) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, text: str = "text", ids: str = "ids", folder: str | None = None, decoded: str | None = None
+) -> DataFrame:
     """``docs`` with the piece ids of column ``text`` in an integer array column.
 
     Whole texts are encoded. Null and empty texts get an empty array; a text
     of white space alone gets the ids of its blanks. Rows and other columns
-    stay as they are.
+    stay as they are. With ``decoded``, a column of that name holds the text
+    that the ids stand for.
     """
     place = docs.columns.index(text)
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        added.append(T.StructField(decoded, T.StringType()))
+    schema = T.StructType([*docs.schema.fields, *added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_path(folder))
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found = pa.array(list(encoder.encode(part.column(place).to_pylist())), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
+            for part in text_slices(batch, place):
+                found = encoder.encode(part.column(place))
+                texts = [encoder.decode(found)] if decoded else []
+                yield pa.RecordBatch.from_arrays([*part.columns, found, *texts], names=schema.names)
 
     return docs.mapInArrow(encode, schema)
 
@@ -243,12 +264,7 @@ def decode_pieces(encoded: DataFrame, ids: str = "ids", text: str = "decoded", f
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_path(folder))
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                found = [None if x is None else encoder.decode(x) for x in part.column(place).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(found, pa.string())], names=[*part.schema.names, text]
-                )
+            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.decode(batch.column(place))], names=schema.names)
 
     return encoded.mapInArrow(decode, schema)
 
@@ -256,7 +272,7 @@ def decode_pieces(encoded: DataFrame, ids: str = "ids", text: str = "decoded", f
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs)).select(
+    return encode_pieces(docs, decoded="decoded").select(
         "doc_id",
         F.size("ids").alias("n_ids"),
         "ids",
