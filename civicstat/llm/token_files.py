@@ -39,6 +39,7 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 GROUP_TEXTS = 200
 GROUP_FRAGMENTS = 200
+SLICE_BYTES = 1 << 24  # of texts whose fragments are encoded together
 
 # A character that is always a token of its own; it parts fragments that are encoded together.
 MARK = "\x01"
@@ -168,7 +169,7 @@ def write_token_files(
         with system.open_output_stream(f"{path}/{name}") as sink:
             writer = SequenceWriter(sink, length)
             for batch in chain([first_batch], batches):
-                for rows in text_slices(batch, 1):
+                for rows in text_slices(batch, 1, SLICE_BYTES):
                     ids, ends = encode_texts(tokenizer, rows.column(1))
                     first = writer.add(np.insert(ids, ends, end_id))
                     sizes = np.diff(ends, prepend=0) + 1
