@@ -3,8 +3,10 @@
 A labelled good document is preferred to a labelled poor one. The Bradley-Terry
 model says how likely that is from the difference of their scores, so the
 logistic loss on feature differences teaches one weight per feature. Only the
-order counts in training; the threshold is set afterwards, at the score
-quantile that leaves the poor documents' share of the sample below it.
+order counts in training; the threshold is set afterwards, at the median of the
+scores when both kinds weigh the same. Every labelled document counts in both:
+their features are stored in blocks, and each step of the fit is a sum over
+the blocks.
 
 Features describe how a text is written, not what it says: how often one kind
 of character follows another, and how its words repeat. They need no language
@@ -13,7 +15,7 @@ and no vocabulary, and cover the whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicstat.llm.bytetext import RangeHasher, counts_by_row, lower_ascii, text_blocks, word_spans
-from civicstat.sources.tables import load
+from civicstat.session import work_dir
+from civicstat.sources.tables import load, materialize
 
 # Kinds of bytes; all that are not listed (other ASCII signs) are of kind 0.
 KINDS = (
@@ -43,8 +46,10 @@ KINDS = (
 N_KINDS = len(KINDS) + 1
 N_FEATURES = N_KINDS * N_KINDS + 5
 
-MAX_SAMPLE = 8000  # labelled documents to learn from, half of each kind at most
-PAIRS_EACH = 20  # preference pairs each sampled document takes part in, on average
+BLOCK_DOCUMENTS = 4000  # labelled documents that are paired with each other
+LEAST_OF_KIND = 200  # in a block; a rarer kind is paired in several blocks
+PAIRS_EACH = 20  # preference pairs each labelled document takes part in, on average
+BINS = 1024
 PENALTY = 1e-2
 THRESHOLD = 0.7  # the score at and above which a document counts as good
 
@@ -108,81 +113,141 @@ class Ranking:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; THRESHOLD lies at the cut."""
-        margin = self._strength(features) - self.cut + np.log(THRESHOLD / (1 - THRESHOLD))
+        margin = self.strength(features) - self.cut + np.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-    def _strength(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.scale, -8, 8) @ self.weights
+    def standard(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.centre) / self.scale, -8, 8)
 
+    def strength(self, features: np.ndarray) -> np.ndarray:
+        return self.standard(features) @ self.weights
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs_each: int = PAIRS_EACH, penalty: float = PENALTY) -> Ranking:
-    """Learn the Bradley-Terry weights of a sample.
+
+# Work on a block: its features, which documents are good, and which are counted here.
+Work = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def fit_ranking(features: np.ndarray, good: np.ndarray) -> Ranking:
+    """Learn the Bradley-Terry weights of one block of documents."""
+    return _fit(lambda work, _: work(features, good, np.ones(len(good), bool)), features.shape[1])
+
+
+def _fit(over_blocks: Callable[[Work, str], np.ndarray], width: int, pairs_each: int = PAIRS_EACH, penalty: float = PENALTY) -> Ranking:
+    """Learn from all blocks; ``over_blocks`` gives the "sum" or "max" of some work on each of them.
 
     Without documents of both kinds nothing can be preferred: every text then
     scores the threshold.
     """
-    features = features.astype(np.float64)
-    width = features.shape[1]
-    if good.all() or not good.any():
+
+    def moments(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        x = features[own].astype(np.float64)
+        return np.concatenate([[len(x), good[own].sum()], x.sum(axis=0), (x**2).sum(axis=0)])
+
+    total, n_good, *sums = over_blocks(moments, "sum")
+    if n_good in (0, total):
         return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    ranking = Ranking(features.mean(axis=0), features.std(axis=0) + 1e-3, np.zeros(width), 0.0)
-    x = np.clip((features - ranking.centre) / ranking.scale, -8, 8)
-    rng = np.random.default_rng(0)
-    n = pairs_each * len(x) // 2
-    gaps = x[rng.choice(np.flatnonzero(good), n)] - x[rng.choice(np.flatnonzero(~good), n)]
+    # Rounded, as the order in which blocks are summed may change the last digits.
+    centre, squares = np.round(np.array(sums).reshape(2, width) / total, 9)
+    ranking = Ranking(centre, np.sqrt(np.maximum(squares - centre**2, 0)).round(6) + 1e-3, np.zeros(width), 0.0)
+
+    def slopes(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        if good.all() or not good.any():
+            return np.zeros(1 + width + width**2)
+        x = ranking.standard(features)
+        rng = np.random.default_rng(0)
+        n = max(pairs_each * len(x) // 2, len(x))  # every document is in a pair
+        better = np.resize(rng.permutation(np.flatnonzero(good)), n)
+        gaps = x[better] - x[rng.permutation(np.resize(np.flatnonzero(~good), n))]
+        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
+        return np.concatenate([[n], gaps.T @ lost, ((gaps * (lost * (1 - lost))[:, None]).T @ gaps).ravel()])
+
     weights = np.zeros(width)
     for _ in range(30):  # Newton steps; the loss is convex
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        slope = penalty * weights - gaps.T @ lost / n
-        curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / n + penalty * np.eye(width)
-        step = np.linalg.solve(curve, slope)
-        weights -= step
+        n, *sums = over_blocks(slopes, "sum")
+        slope = penalty * weights - np.array(sums[:width]) / n
+        step = np.linalg.solve(np.array(sums[width:]).reshape(width, width) / n + penalty * np.eye(width), slope)
+        weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    strength = x @ weights
-    return Ranking(ranking.centre, ranking.scale, weights, float(_cut(strength, good)))
+    ranking = Ranking(ranking.centre, ranking.scale, weights.round(6), 0.0)
+    return Ranking(ranking.centre, ranking.scale, ranking.weights, _cut(over_blocks, ranking, n_good, total - n_good))
+
+
+def _cut(over_blocks: Callable[[Work, str], np.ndarray], ranking: Ranking, n_good: float, n_poor: float) -> float:
+    """The median of the strengths, each kind weighing the same: half-way between the two documents around it."""
+    high = 8 * float(np.abs(ranking.weights).sum()) + 1  # no strength is beyond
+    low, below = -high, 0.0
 
+    def histogram(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        strength = ranking.strength(features)
+        return np.concatenate([np.histogram(strength[own & kind], edges)[0] for kind in (good, ~good)]).astype(np.float64)
 
-def _cut(strength: np.ndarray, good: np.ndarray) -> float:
-    """The quantile of the scores that the share of poor documents calls for, each kind weighing the same."""
-    weight = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())
-    order = np.argsort(strength)
-    k = int(np.searchsorted(np.cumsum(weight[order]), 0.5 - 1e-9)) + 1
-    k = min(max(k, 1), len(order) - 1)
-    return (strength[order[k - 1]] + strength[order[k]]) / 2
+    def around(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        strength = ranking.strength(features)[own]
+        return np.array([strength[strength <= high].max(initial=-np.inf), -strength[strength > high].min(initial=np.inf)])
 
+    while high - low > 1e-9:  # each pass looks into the bin that holds the median
+        edges = np.linspace(low, high, BINS + 1)
+        counts = over_blocks(histogram, "sum").reshape(2, BINS)
+        shares = below + np.cumsum(counts[0] / n_good / 2 + counts[1] / n_poor / 2)
+        at = min(int(np.searchsorted(shares, 0.5 - 1e-9)), BINS - 1)
+        low, high, below = edges[at], edges[at + 1], shares[at - 1] if at else below
+    last, minus_next = over_blocks(around, "max")
+    return float(last - minus_next) / 2 if np.isfinite(minus_next) else float(last)
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, text: str = "text", max_sample: int = MAX_SAMPLE) -> Ranking:
-    """Learn from at most ``max_sample`` labelled documents, chosen by a hash of their id.
+
+def learn_ranking(docs: DataFrame, labels: DataFrame, text: str = "text") -> Ranking:
+    """Learn from all labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 poor); rows without either
-    value are left out. Only the sample's features reach the driver.
+    value are left out. Features are a fraction of a text's size, so they are
+    what is shuffled to the labels. Only sums over all blocks reach the driver.
     """
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    half = max_sample // 2
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    sample = known.where("quality = 1").orderBy(*order).limit(half).union(known.where("quality = 0").orderBy(*order).limit(half))
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}  # two rows
+    n_blocks = max(-(-sum(sizes.values()) // BLOCK_DOCUMENTS), 1)
+    copies = [min(-(-LEAST_OF_KIND * n_blocks // sizes.get(kind, 1)), n_blocks) for kind in (0, 1)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Features()
         for batch in batches:
-            values = pa.array(found.of(batch.column(2)).ravel())
-            lists = pa.FixedSizeListArray.from_arrays(values, N_FEATURES).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["doc_id", "quality", "features"])
-
-    rows = (
-        docs.select("doc_id", F.col(text).alias("text"))
-        .join(F.broadcast(sample), "doc_id")  # max_sample rows at most
-        .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-        .mapInArrow(describe, "doc_id long, quality int, features array<float>")
-        .toArrow()
-        .sort_by([("doc_id", "ascending")])
-    )
-    features = rows["features"].combine_chunks()
-    return fit_ranking(
-        np.asarray(features.flatten(), np.float32).reshape(-1, N_FEATURES), rows["quality"].to_numpy() == 1
+            rows = [row.tobytes() for row in found.of(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["doc_id", "features"])
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
+        features = b"".join(rows["features"].to_pylist())
+        good, own = (rows["quality"].to_numpy() == 1).tobytes(), (rows["copy"].to_numpy() == 0).tobytes()
+        return pa.table({"features": [features], "good": [good], "own": [own]})
+
+    described = docs.select("doc_id", F.col(text).alias("text")).where("doc_id is not null").mapInArrow(describe, "doc_id long, features binary")
+    blocks = materialize(
+        described.join(known, "doc_id")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 1, copies[1]).otherwise(copies[0]) - 1)))
+        .withColumn("block", F.pmod(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)) + F.col("copy"), F.lit(n_blocks)))
+        .groupBy("block").applyInArrow(pack, "features binary, good binary, own binary"),
+        work_dir(docs.sparkSession, "ranking-blocks"),
     )
 
+    def over_blocks(work: Work, how: str) -> np.ndarray:
+        join = {"sum": np.add, "max": np.maximum}[how]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            result = None
+            for row in (r for batch in batches for r in zip(*batch.columns)):
+                features, good, own = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.float32, bool, bool)))
+                one = work(features.reshape(-1, N_FEATURES), good, own)
+                result = one if result is None else join(result, one)
+            if result is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(result))), pa.array(result)], names=["place", "value"])
+
+        totals = blocks.mapInArrow(run, "place long, value double").groupBy("place").agg(getattr(F, how)("value").alias("value"))
+        return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+    if len(sizes) < 2 or blocks.isEmpty():
+        return fit_ranking(np.zeros((0, N_FEATURES)), np.zeros(0, bool))
+    return _fit(over_blocks, N_FEATURES)
+
 
 def score_documents(docs: DataFrame, ranking: Ranking, text: str = "text", score: str = "score") -> DataFrame:
     """Every row of ``docs`` with its score; null texts count as empty.

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
+from civicstat.llm import ranking as ranking_module
 from civicstat.llm.ranking import THRESHOLD, Features, fit_ranking, learn_ranking, quality_scores, score_documents
 from tests.conftest import data_root
 from tests.llm.rows import documents, prose
@@ -50,3 +51,21 @@ def test_without_labels_every_score_is_the_threshold(spark):
     assert {round(r.score, 9) for r in score_documents(documents(spark), ranking).collect()} == {THRESHOLD}
     same = fit_ranking(np.ones((4, 3)), np.array([True, True, False, False]))
     assert np.allclose(same.scores(np.ones((2, 3))), THRESHOLD)
+
+
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    # Made-up labels: only one poor document among many is told by its signs.
+    monkeypatch.setattr(ranking_module, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(ranking_module, "LEAST_OF_KIND", 5)
+    texts = [(k, prose(k, 60) if k % 40 else " | ".join(prose(k, 60).split())) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 40 > 0), 0) for k, _ in texts], "doc_id long, quality int, toxic int")
+    in_blocks = learn_ranking(documents(spark, texts), labels)
+    features = Features().of(pa.array([t for _, t in texts])).astype(float)
+    assert np.allclose(in_blocks.centre, features.mean(axis=0), atol=1e-6)
+    strength = in_blocks.strength(features)
+    good = np.array([k % 40 > 0 for k, _ in texts])
+    assert strength[good].min() > strength[~good].max()
+    order = np.sort(strength)
+    weight = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())[np.argsort(strength)]
+    k = int(np.searchsorted(np.cumsum(weight), 0.5 - 1e-9))
+    assert np.isclose(in_blocks.cut, (order[k] + order[k + 1]) / 2, atol=1e-6)
