@@ -14,12 +14,14 @@ of documents on the executors and explodes the pieces into rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from civicstat.functions.batches import light_slices
 from civicstat.functions.text import strip_ws
 
 # Cut points, most preferred first: before a Markdown heading line, before a
@@ -102,9 +104,10 @@ def split_text(text: str | None, size: int = 500, overlap: int = 50) -> list[str
 def split_column(text: Column | str, size: int = 500, overlap: int = 50) -> Column:
     """Column expression: ``array<string>`` of the pieces of each text, in order."""
 
-    @F.pandas_udf(ArrayType(StringType()))
-    def _pieces(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: split_text(t, size, overlap) if isinstance(t, str) else [])
+    @F.arrow_udf(ArrayType(StringType()))
+    def _pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in light_slices(batches):
+            yield pa.array([split_text(t, size, overlap) for t in texts.to_pylist()], pa.list_(pa.string()))
 
     return _pieces(F.col(text) if isinstance(text, str) else text)
 

@@ -57,3 +57,11 @@ def test_blank_lines_preferred_over_spaces():
     text = para + "\n\n" + para
     pieces = split_text(text, 400, 0)
     assert pieces[0].endswith(para[-50:]) or "\n\n" not in pieces[0]
+
+
+def test_texts_of_one_batch_are_split_in_slices(spark):
+    # Made-up texts: together more than one slice holds.
+    texts = [("word " * (60_000 * (k % 3)), k) for k in range(9)] + [(None, 9)]
+    df = spark.createDataFrame(texts, "text string, k long").coalesce(1)
+    got = {r.k: r.p for r in df.select("k", split_column("text").alias("p")).collect()}
+    assert got == {k: split_text(t) for t, k in texts}
