@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civicstat.operators.splitting import split_spans, split_text
+from civicstat.operators.splitting import split_column, split_spans, split_text
 
 ALPHABET = st.sampled_from(list("abcあいう漢字 \n#\t。、") + ["\n\n", "\n# ", "\r\n"])
 
