@@ -7,7 +7,7 @@ import os
 import pytest
 
 from civicstat.plans.documents import extract_folder, page_lines
-from civicstat.sources.storage import write_files
+from civicstat.sources.storage import read_files, write_files
 
 
 @pytest.mark.parametrize(
@@ -41,3 +41,12 @@ def test_files_give_one_row_each_even_if_written_twice(spark, scratch_dir):
         ("txt/2.txt", "2", ""),
     ]
     assert table.where("parsed_at is null").count() == 0
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "files")
+    write_files(spark.range(3000).selectExpr("concat('txt/', id, '.txt') path", "string(id) content"), folder)
+    files = read_files(spark, folder, "*.txt")
+    assert files.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.path, bytes(r.content)) for r in files.collect()} == {(f"txt/{k}.txt", str(k).encode()) for k in range(3000)}
+    assert read_files(spark, folder, "*.html").count() == 0
