@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 
 from civicstat.functions.batches import light_slices
@@ -23,3 +25,14 @@ def test_files_of_one_batch_are_parsed_apart(spark):
     records = files.csv_records(decoded)
     assert decoded.count() == 8 and records.count() == 8 * 100_001
     assert {(r.fetch_id, tuple(r.cells)) for r in records.where("record_no = 100001").collect()} == {(k, (str(k), "")) for k in range(8)}
+
+
+def test_parsing_holds_kept_records_only():
+    # A made-up file of blank records: nothing of it is kept.
+    text = "a,b\n" + ",\n" * 200_000
+    tracemalloc.start()
+    try:
+        assert files.parse_csv_text(text) == (200_001, ["a", "b"], [])
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
